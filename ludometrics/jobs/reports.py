@@ -30,3 +30,10 @@ def free_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weights_on_cleaned_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.weights_input_counts(load_features(spark, data_dir))
+
+
+def learn_success_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares weights of the success score's inputs as shares of their sum."""
+    from ..operators.regression import learn_weights
+
+    return learn_weights(spark, load_features(spark, data_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as a distributed top-k)."""
@@ -21,6 +23,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     partition.  The sorted rows are checkpointed so that both passes see the
     same partitioning.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
