@@ -37,8 +37,8 @@ def all_present(*cols: str):
     return cond
 
 
-def tier_means(features: DataFrame) -> DataFrame:
-    """Unrounded mean score per stored tier over rows with a valid tier and score.
+def tier_means_input(features: DataFrame) -> DataFrame:
+    """Rows the tier report keeps: a valid tier and a finite, non-negative score.
 
     A row counts when its stripped tier is not '' or '0' and its score is
     present, not negative and not +infinity (NaN passes).
@@ -49,7 +49,12 @@ def tier_means(features: DataFrame) -> DataFrame:
         F.col("price_tier").isNotNull() & ~tier.isin("", "0")
         & s.isNotNull() & (s >= 0) & (s != F.lit(float("inf")))
     )
-    return features.filter(keep).groupBy("price_tier").agg(F.avg("success_metric").alias("avg_success"))
+    return features.filter(keep)
+
+
+def tier_means(features: DataFrame) -> DataFrame:
+    """Unrounded mean score per stored tier over the rows the report keeps."""
+    return tier_means_input(features).groupBy("price_tier").agg(F.avg("success_metric").alias("avg_success"))
 
 
 def price_tier_report(features: DataFrame) -> DataFrame:
