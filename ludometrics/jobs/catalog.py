@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, exploration, features as feat
 from ..sources.tables import read_game_catalog
+from .sqltext import CATALOG_WITH as _W
+from .sqltext import whole as _whole
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,55 @@ def genre_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with one 0/1 indicator column per genre tag."""
     return feat.with_genre_flags(load_features(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+CLEAN_CATALOG_SQL = _W + "SELECT * FROM clean"
+ENGINEER_FEATURES_SQL = _W + "SELECT * FROM features"
+CATALOG_SHAPE_SQL = _W + "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(15 AS INTEGER) AS column_count FROM features"
+TAG_VOCABULARY_SQL = _W + """
+SELECT tag, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT unnest(string_split(genres, ';')) AS tag FROM clean WHERE genres IS NOT NULL) t
+GROUP BY tag"""
+REJECTED_CATALOG_ROWS_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM game_catalog GROUP BY ALL),
+r AS (
+  SELECT appid, name, ingested_at,
+         CASE WHEN {_whole('appid')} IS NULL THEN 'missing_id'
+              WHEN name IS NULL THEN 'missing_name' ELSE 'duplicate' END AS reason,
+         copies
+  FROM d
+)
+SELECT appid, name, ingested_at, reason,
+       CAST(CASE WHEN reason = 'duplicate' THEN copies - 1 ELSE copies END AS BIGINT) AS dropped
+FROM r WHERE reason <> 'duplicate' OR copies > 1"""
+RELISTED_APPS_SQL = _W + """
+SELECT app_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT name) AS BIGINT) AS distinct_names,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM clean GROUP BY app_id HAVING count(*) >= 2"""
+OWNERS_MIDPOINTS_SQL = _W + """
+SELECT owners, owners_numeric, CAST(count(*) AS BIGINT) AS games FROM features GROUP BY owners, owners_numeric"""
+PRICE_BUCKETS_SQL = _W + """
+SELECT price,
+       CASE WHEN price = 0 THEN 'Free' WHEN price > 0 AND price <= 10 THEN 'Low'
+            WHEN price > 10 AND price <= 30 THEN 'Medium' ELSE 'High' END AS price_tier,
+       CASE WHEN price = 0 THEN 'Free' WHEN price <= 10 THEN 'Low'
+            WHEN price > 10 AND price <= 30 THEN 'Medium' ELSE 'High' END AS eda_tier,
+       CASE WHEN price < 10 THEN '<10' WHEN price >= 10 AND price < 30 THEN '10-30' ELSE '30+' END AS price_range,
+       CAST(CASE WHEN price = 0 THEN 1 ELSE 0 END AS INTEGER) AS is_free,
+       CAST(count(*) AS BIGINT) AS games
+FROM features GROUP BY price"""
+SCALED_PRICE_SQL = _W + """, p AS (SELECT COALESCE(price, 0.0) AS price FROM features),
+b AS (SELECT min(price) AS lo, max(price) AS hi FROM p WHERE NOT isnan(price))
+SELECT price,
+       CASE WHEN isnan(price) THEN price WHEN hi = lo THEN 0.5 ELSE (price - lo) / (hi - lo) END AS price_scaled,
+       CAST(count(*) AS BIGINT) AS games
+FROM p, b GROUP BY price, lo, hi"""
+GENRE_FLAG_COUNTS_SQL = _W + """, vocab AS (
+  SELECT DISTINCT unnest(string_split(genres, ';')) AS tag FROM clean WHERE genres IS NOT NULL
+)
+SELECT v.tag, 'is_' || replace(v.tag, ' ', '_') AS flag_name,
+       CAST(count(f.genres) AS BIGINT) AS rows_flagged
+FROM vocab v LEFT JOIN features f ON f.genres IS NOT NULL AND contains(f.genres, v.tag)
+GROUP BY v.tag"""

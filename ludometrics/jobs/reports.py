@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as rp
 from .catalog import load_features
+from .sqltext import CATALOG_WITH as _W
+from .sqltext import REPORT_GENRES_SQL as _GENRES
+from .sqltext import pearson as _pearson
+from .sqltext import round2 as _round2
+from .sqltext import strip as _strip
 
 
 def price_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +42,63 @@ def learn_success_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.regression import learn_weights
 
     return learn_weights(spark, load_features(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+PRICE_TIER_REPORT_SQL = _W + f"""
+SELECT price_tier, {_round2('avg(success_metric)')} AS avg_success
+FROM features
+WHERE price_tier IS NOT NULL AND {_strip('price_tier')} NOT IN ('', '0')
+  AND success_metric IS NOT NULL AND success_metric >= 0 AND success_metric <> 'Infinity'::DOUBLE
+GROUP BY price_tier ORDER BY price_tier"""
+_OCCURRENCES = f""", occ AS (
+  SELECT * FROM (
+    SELECT {_strip("unnest(string_split(genres, ';'))")} AS genre, success_metric, average_playtime,
+           positive_ratings, price, price_tier
+    FROM features
+    WHERE genres IS NOT NULL AND success_metric IS NOT NULL AND average_playtime IS NOT NULL
+      AND positive_ratings IS NOT NULL AND price IS NOT NULL
+  ) t WHERE genre IN {_GENRES}
+)"""
+GENRE_REPORT_SQL = _W + _OCCURRENCES + f"""
+SELECT genre, {_round2('avg(success_metric)')} AS avg_success, {_round2('avg(average_playtime)')} AS avg_playtime,
+       {_round2('avg(positive_ratings)')} AS avg_positive_ratings, {_round2('avg(price)')} AS avg_price
+FROM occ GROUP BY genre ORDER BY genre"""
+GENRE_TIER_BREAKDOWN_SQL = _W + _OCCURRENCES + """
+SELECT genre, price_tier, CAST(count(*) AS BIGINT) AS occurrences, avg(success_metric) AS avg_success
+FROM occ GROUP BY genre, price_tier"""
+_KEPT = """, kept AS (
+  SELECT * FROM features WHERE positive_ratings IS NOT NULL AND negative_ratings IS NOT NULL
+    AND sentiment_score IS NOT NULL AND success_metric IS NOT NULL
+)"""
+CORRELATION_REPORT_SQL = _W + _KEPT + f"""
+SELECT 'Positive Ratings' AS feature,
+       {_round2(f"COALESCE({_pearson('positive_ratings', 'success_metric')}, 0.0)")} AS correlation FROM kept
+UNION ALL
+SELECT 'Negative Ratings', {_round2(f"COALESCE({_pearson('negative_ratings', 'success_metric')}, 0.0)")} FROM kept
+UNION ALL
+SELECT 'Sentiment Score', {_round2(f"COALESCE({_pearson('sentiment_score', 'success_metric')}, 0.0)")} FROM kept"""
+FREE_SHARE_BY_GENRE_SQL = _W + f"""
+, numbered AS (
+  SELECT row_number() OVER () AS rid, genres, CASE WHEN price = 0 THEN 1 ELSE 0 END AS is_free
+  FROM features WHERE genres IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+), t AS (
+  SELECT DISTINCT rid, genre, is_free FROM (
+    SELECT rid, {_strip("unnest(string_split(genres, ';'))")} AS genre, is_free FROM numbered
+  ) x WHERE genre IN {_GENRES}
+)
+SELECT genre, CAST(count(*) AS BIGINT) AS games, CAST(sum(is_free) AS BIGINT) AS free_games,
+       sum(is_free) / count(*) AS free_share
+FROM t GROUP BY genre"""
+WEIGHTS_ON_CLEANED_ROWS_ONLY_SQL = _W + """
+SELECT CAST(count(*) AS BIGINT) AS feature_rows,
+       CAST(count(*) FILTER (WHERE positive_ratings IS NOT NULL AND NOT isnan(positive_ratings)
+            AND average_playtime IS NOT NULL AND NOT isnan(average_playtime)
+            AND owners_numeric IS NOT NULL
+            AND success_metric IS NOT NULL AND NOT isnan(success_metric)) AS BIGINT) AS used_rows,
+       CAST(count(*) - count(*) FILTER (WHERE positive_ratings IS NOT NULL AND NOT isnan(positive_ratings)
+            AND average_playtime IS NOT NULL AND NOT isnan(average_playtime)
+            AND owners_numeric IS NOT NULL
+            AND success_metric IS NOT NULL AND NOT isnan(success_metric)) AS BIGINT) AS dropped_rows
+FROM features"""
