@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import split_tokens, strip_whitespace
+from .text import WHITESPACE, split_tokens, strip_whitespace
 
 # Default success-score weights: positive ratings, average playtime, owners.
 SUCCESS_WEIGHTS = (0.5, 0.3, 0.2)
@@ -85,21 +85,35 @@ def has_achievements(col: Column | str = "achievements") -> Column:
     return F.when(_c(col) > 0, 1).otherwise(0).cast("int")
 
 
+def _ws_class() -> str:
+    return "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]"
+
+
+# First two '-'-separated parts of an owner range (commas already removed),
+# each a whole number with optional '+' and surrounding white space; any
+# further parts are ignored.
+_RANGE_PATTERN = (
+    "^{ws}*\\+?(\\d(?:_?\\d)*){ws}*-{ws}*\\+?(\\d(?:_?\\d)*){ws}*(?:-[\\s\\S]*)?$"
+)
+
+
 def range_midpoint(col: Column | str = "owners") -> Column:
     """Floored midpoint of an owner range such as '20,000-50,000'.
 
     Splits on '-', removes commas, and needs the first two parts to be whole
     numbers (surrounding white space ignored); further parts are ignored.
-    Fewer than two parts, any failure or null gives 0.
+    Fewer than two parts, any failure or null gives 0.  One pattern match
+    extracts both parts.
     """
-    parts = F.split(_c(col), "-", -1)
+    text = F.regexp_replace(_c(col), ",", "")
+    pattern = _RANGE_PATTERN.format(ws=_ws_class())
 
-    def whole(i: int) -> Column:
-        s = strip_whitespace(F.regexp_replace(F.get(parts, i), ",", ""))
-        return F.when(s.rlike(r"^\+?\d(_?\d)*$"), F.regexp_replace(s, "_", "").try_cast("bigint"))
+    def part(i: int) -> Column:
+        digits = F.regexp_extract(text, pattern, i)
+        return F.when(digits != "", F.regexp_replace(digits, "_", "").try_cast("bigint"))
 
     # Both parts are non-negative, so a right shift is the floored halving.
-    mid = F.shiftright(F.try_add(whole(0), whole(1)), 1)
+    mid = F.shiftright(F.try_add(part(1), part(2)), 1)
     return F.coalesce(mid, F.lit(0).cast("bigint"))
 
 

@@ -52,23 +52,30 @@ def parse_float(col: Column | str) -> Column:
 
     Surrounding white space is allowed, as are underscores between digits,
     exponents, and nan / inf / infinity in any case.  Values beyond the
-    double range become infinity.
+    double range become infinity.  Text made only of digits, signs, points
+    and exponent marks takes a fast path: on that alphabet Spark's cast and
+    Python agree.  Other text is checked against Python's syntax first;
+    then only a signed 'nan' needs its sign removed before the cast.
     """
     s = strip_whitespace(col)
-    low = F.lower(s)
-    return (
-        F.when(~s.rlike(FLOAT_PATTERN), F.lit(None).cast("double"))
-        .when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .otherwise(F.regexp_replace(s, "_", "").try_cast("double"))
+    plain = F.translate(s, "0123456789.eE+-", "") == F.lit("")
+    checked = F.when(
+        s.rlike(FLOAT_PATTERN), F.regexp_replace(s, r"_|^[+-](?=(?i:nan)$)", "").try_cast("double")
     )
+    return F.when(plain, s.try_cast("double")).otherwise(checked)
 
 
 def parse_whole(col: Column | str) -> Column:
-    """Read text as a whole number (64-bit); anything else gives null."""
+    """Read text as a whole number (64-bit); anything else gives null.
+
+    Digits with an optional sign take a fast path through Spark's cast;
+    digits grouped by underscores, as Python's int() accepts, are checked
+    against the full syntax first.
+    """
     s = strip_whitespace(col)
-    return F.when(s.rlike(WHOLE_PATTERN), F.regexp_replace(s, "_", "").try_cast("bigint"))
+    plain = F.translate(s, "0123456789+-", "") == F.lit("")
+    grouped = F.when(s.rlike(WHOLE_PATTERN), F.regexp_replace(s, "_", "").try_cast("bigint"))
+    return F.when(plain, s.try_cast("bigint")).otherwise(grouped)
 
 
 def split_tokens(col: Column | str, sep: str = ";") -> Column:

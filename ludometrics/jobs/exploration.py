@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import exploration as ex
+from ..session import materialize
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import pearson as _pearson
@@ -40,7 +41,7 @@ def ratings_success_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exploratory sections in one long table (section, key, metric, value)."""
-    return ex.explore(load_features(spark, data_dir))
+    return ex.explore(materialize(load_features(spark, data_dir)))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

@@ -48,16 +48,57 @@ def drop_reason(id_col: str = "appid", name_col: str = "name") -> Column:
     )
 
 
-def type_columns(df: DataFrame) -> DataFrame:
-    """Strip and type raw text columns into the cleaned schema (one projection)."""
+def _typed_exprs() -> dict:
     exprs = {"app_id": app_id("appid")}
     exprs.update({c: blank_to_null(c) for c in TEXT_COLUMNS})
     exprs.update({c: parse_whole(c) for c in WHOLE_MEASURES})
     exprs.update({c: parse_float(c) for c in MEASURES})
+    return exprs
+
+
+def type_columns(df: DataFrame) -> DataFrame:
+    """Strip and type raw text columns into the cleaned schema (one projection)."""
+    exprs = _typed_exprs()
     exprs["ingested_at"] = F.col("ingested_at")
     return df.select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS])
 
 
+_TYPED_PREFIX = "typed__"
+# Typed values carried through the deduplication: fixed-width numbers only,
+# so Spark keeps a hash aggregation (text buffers would force a sort).
+_CARRIED = ("app_id", *WHOLE_MEASURES, *MEASURES)
+
+
+def _distinct_typed(raw: DataFrame, with_copies: bool) -> DataFrame:
+    """Distinct raw rows carrying their parsed numbers.
+
+    Numbers are parsed once per raw row, before the deduplication shuffle,
+    and carried through it as aggregates of the group (every row of a group
+    has the same raw values, so any of them gives the same number).  Parsed
+    values therefore stay materialised: filters on derived measures are not
+    pushed below the deduplication, where they would re-run the parsing for
+    every reference.  Text values are only stripped, after the shuffle.
+    """
+    cols = list(RAW_COLUMNS)
+    exprs = _typed_exprs()
+    typed = raw.select(*cols, *[exprs[c].alias(_TYPED_PREFIX + c) for c in _CARRIED])
+    aggs = [F.first(_TYPED_PREFIX + c).alias(_TYPED_PREFIX + c) for c in _CARRIED]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    return typed.groupBy(*cols).agg(*aggs)
+
+
+def _clean_projection(distinct_rows: DataFrame) -> DataFrame:
+    def out(c: str):
+        if c in _CARRIED:
+            return F.col(_TYPED_PREFIX + c)
+        if c == "ingested_at":
+            return F.col(c)
+        return blank_to_null(c)
+
+    return distinct_rows.select(*[out(c).alias(c) for c in CLEAN_COLUMNS])
+
+
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """Typed, cleaned catalog: one row per distinct raw row with an id and a name.
 
@@ -65,14 +106,13 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     deduplication shuffle and rows that would be dropped are never shuffled.
     Deduplication compares every raw column exactly.
     """
-    cols = list(RAW_COLUMNS)
-    return type_columns(raw.select(*cols).filter(keep_row()).dropDuplicates(cols))
+    kept = raw.select(*RAW_COLUMNS).filter(keep_row())
+    return _clean_projection(_distinct_typed(kept, with_copies=False))
 
 
 def distinct_raw_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct raw row once, with ``copies`` = how often it occurs."""
-    cols = list(RAW_COLUMNS)
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Each distinct raw row once, with ``copies`` = how often it occurs, and its typed values."""
+    return _distinct_typed(raw.select(*RAW_COLUMNS), with_copies=True)
 
 
 def quarantine(distinct_rows: DataFrame) -> DataFrame:
@@ -91,12 +131,14 @@ def quarantine(distinct_rows: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Quarantined raw rows with the reason and the number of copies dropped."""
-    return quarantine(distinct_raw_rows(raw))
+    cols = list(RAW_COLUMNS)
+    counted = raw.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return quarantine(counted)
 
 
 def clean_from_distinct(distinct_rows: DataFrame) -> DataFrame:
-    """The cleaned catalog derived from already-deduplicated raw rows."""
-    return type_columns(distinct_rows.filter(keep_row()))
+    """The cleaned catalog from :func:`distinct_raw_rows` output."""
+    return _clean_projection(distinct_rows.filter(keep_row()))
 
 
 def relisted_apps(clean: DataFrame) -> DataFrame:

@@ -23,18 +23,20 @@ def engineer_features(clean: DataFrame, weights=fc.SUCCESS_WEIGHTS) -> DataFrame
 
     One projection over the cleaned rows: no shuffle, no Python.
     """
-    owners_numeric = fc.range_midpoint("owners")
-    return clean.select(
+    typed = clean.select(
+        "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
+        "average_playtime", "owners", "price",
+        fc.range_midpoint("owners").alias("owners_numeric"),
+    )
+    return typed.select(
         "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
         "average_playtime", "owners", "price",
         fc.price_tier("price").alias("price_tier"),
         fc.total_ratings().alias("total_ratings"),
         fc.sentiment_score().alias("sentiment_score"),
         fc.has_achievements().alias("has_achievements"),
-        owners_numeric.alias("owners_numeric"),
-        fc.success_metric("positive_ratings", "average_playtime", owners_numeric, weights).alias(
-            "success_metric"
-        ),
+        "owners_numeric",
+        fc.success_metric("positive_ratings", "average_playtime", "owners_numeric", weights).alias("success_metric"),
     )
 
 

@@ -48,3 +48,14 @@ def local_path(path: str) -> str | None:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path if "://" not in path and os.path.isabs(path) else None
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+
+    Used where several results derive from one expensive intermediate: the
+    intermediate is computed once, and lineage is cut so a lost executor
+    does not replay the whole upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -30,7 +30,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A file with a single large row group, or a handful of unsplittable
+    files, is read by a few tasks and would leave the per-row parsing to
+    them.  Large inputs come in many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def normalize_catalog(df: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         df = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     else:
         df = spark.read.format(fmt).load(path)
-    return normalize_catalog(df)
+    return normalize_catalog(spread(df))
 
 
 def read_game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
