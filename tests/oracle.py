@@ -24,34 +24,51 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def _norm(v, digits: int):
+def _key(v):
+    """Sort key tolerant to last-digit differences of floats."""
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return "inf" if v > 0 else "-inf"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+            return (2, 0.0)
+        return (1, float(f"{v:.6g}"))
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return (3, repr(sorted((k, _key(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return (3, repr([_key(x) for x in v]))
+    if v is None:
+        return (0, "")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
+        v = v.replace(tzinfo=None)
+    return (4, repr(v))
 
 
-def normalized(rows, digits: int = 10) -> list:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same(a[k], b[k], rel) for k in a)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    if hasattr(a, "tzinfo") and getattr(a, "tzinfo", None) is not None:
+        a = a.replace(tzinfo=None)
+    if hasattr(b, "tzinfo") and getattr(b, "tzinfo", None) is not None:
+        b = b.replace(tzinfo=None)
+    return a == b
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 10) -> None:
+def sorted_rows(rows) -> list:
+    return sorted((tuple(r) for r in rows), key=lambda r: [_key(v) for v in r])
+
+
+def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
     cols, expected = duck_rows(sql, data_dir)
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
-    got = normalized([tuple(r) for r in spark_df.collect()], digits)
-    want = normalized(expected, digits)
+    got = sorted_rows(spark_df.collect())
+    want = sorted_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _same(g, w, rel)]
     assert not diffs, diffs[:5]
