@@ -15,7 +15,9 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.engineer_features(load_clean(spark, data_dir))
+    """Feature table of the catalog; owner midpoints are parsed once per raw row."""
+    raw = read_game_catalog(spark, data_dir)
+    return feat.engineer_features(cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw()))
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

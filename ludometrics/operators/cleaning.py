@@ -69,7 +69,7 @@ _TYPED_PREFIX = "typed__"
 _CARRIED = ("app_id", *WHOLE_MEASURES, *MEASURES)
 
 
-def _distinct_typed(raw: DataFrame, with_copies: bool) -> DataFrame:
+def _distinct_typed(raw: DataFrame, with_copies: bool, extra: dict | None = None) -> DataFrame:
     """Distinct raw rows carrying their parsed numbers.
 
     Numbers are parsed once per raw row, before the deduplication shuffle,
@@ -81,14 +81,16 @@ def _distinct_typed(raw: DataFrame, with_copies: bool) -> DataFrame:
     """
     cols = list(RAW_COLUMNS)
     exprs = _typed_exprs()
-    typed = raw.select(*cols, *[exprs[c].alias(_TYPED_PREFIX + c) for c in _CARRIED])
-    aggs = [F.first(_TYPED_PREFIX + c).alias(_TYPED_PREFIX + c) for c in _CARRIED]
+    exprs.update(extra or {})
+    carried = [*_CARRIED, *(extra or {})]
+    typed = raw.select(*cols, *[exprs[c].alias(_TYPED_PREFIX + c) for c in carried])
+    aggs = [F.first(_TYPED_PREFIX + c).alias(_TYPED_PREFIX + c) for c in carried]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     return typed.groupBy(*cols).agg(*aggs)
 
 
-def _clean_projection(distinct_rows: DataFrame) -> DataFrame:
+def _clean_projection(distinct_rows: DataFrame, extra=()) -> DataFrame:
     def out(c: str):
         if c in _CARRIED:
             return F.col(_TYPED_PREFIX + c)
@@ -96,18 +98,22 @@ def _clean_projection(distinct_rows: DataFrame) -> DataFrame:
             return F.col(c)
         return blank_to_null(c)
 
-    return distinct_rows.select(*[out(c).alias(c) for c in CLEAN_COLUMNS])
+    return distinct_rows.select(
+        *[out(c).alias(c) for c in CLEAN_COLUMNS], *[F.col(_TYPED_PREFIX + c).alias(c) for c in extra]
+    )
 
 
-def clean_catalog(raw: DataFrame) -> DataFrame:
+def clean_catalog(raw: DataFrame, extra: dict | None = None) -> DataFrame:
     """Typed, cleaned catalog: one row per distinct raw row with an id and a name.
 
     The keep-filter reads raw columns only, so it runs before the
     deduplication shuffle and rows that would be dropped are never shuffled.
-    Deduplication compares every raw column exactly.
+    Deduplication compares every raw column exactly.  ``extra`` adds numeric
+    columns computed from the raw row before the shuffle (for example a
+    value parsed from text), appended after the cleaned columns.
     """
     kept = raw.select(*RAW_COLUMNS).filter(keep_row())
-    return _clean_projection(_distinct_typed(kept, with_copies=False))
+    return _clean_projection(_distinct_typed(kept, with_copies=False, extra=extra), tuple(extra or ()))
 
 
 def distinct_raw_rows(raw: DataFrame) -> DataFrame:

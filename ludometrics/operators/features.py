@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import catalog as fc
-from ..functions.text import split_tokens
+from ..functions.text import blank_to_null, split_tokens
 
 FEATURE_COLUMNS = (
     "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
@@ -18,15 +18,24 @@ FEATURE_COLUMNS = (
 MAX_FLAG_COLUMNS = 4096
 
 
+def owners_midpoint_from_raw():
+    """The owner midpoint computed from a raw export row (for :func:`clean_catalog` extras)."""
+    return {"owners_numeric": fc.range_midpoint(blank_to_null("owners"))}
+
+
 def engineer_features(clean: DataFrame, weights=fc.SUCCESS_WEIGHTS) -> DataFrame:
     """Derive tiers, rating totals, sentiment, flags, owner midpoint and score.
 
-    One projection over the cleaned rows: no shuffle, no Python.
+    Projections over the cleaned rows: no shuffle, no Python.  When the
+    cleaned rows already carry ``owners_numeric`` (parsed before the
+    deduplication shuffle, see :func:`owners_midpoint_from_raw`), it is used
+    as is, so every later filter on the score is plain arithmetic.
     """
+    owners = F.col("owners_numeric") if "owners_numeric" in clean.columns else fc.range_midpoint("owners")
     typed = clean.select(
         "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
         "average_playtime", "owners", "price",
-        fc.range_midpoint("owners").alias("owners_numeric"),
+        owners.alias("owners_numeric"),
     )
     return typed.select(
         "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
