@@ -136,14 +136,20 @@ class CatalogStream:
         )
         self._write(clean, "clean", batch_id)
         self._write(rejected, "rejected", batch_id)
-        self._write(accepted.select("fp", "day"), "seen", batch_id, ["day"])
+        # Range partitioning on (day, fp) writes few files per day and still
+        # splits a day that holds a large share of the batch across tasks.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        seen_rows = accepted.select("fp", "day").repartitionByRange(parts, "day", "fp")
+        self._write(seen_rows, "seen", batch_id, ["day"])
+        marked.unpersist()
+        grouped.unpersist()
 
         features = feat.engineer_features(spark.read.parquet(join(self.path("clean"), f"batch={batch_id}")))
+        features = features.persist()
         self._write(tier_partials(features), "tier_partial", batch_id)
         self._write(genre_partials(features), "genre_partial", batch_id)
         self._write(correlation_partials(features), "corr_partial", batch_id)
-        marked.unpersist()
-        grouped.unpersist()
+        features.unpersist()
 
     # -- running ----------------------------------------------------------
 
