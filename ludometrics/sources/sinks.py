@@ -33,9 +33,12 @@ def write_json_documents(docs: DataFrame, path: str, col: str = "json") -> None:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with their file path and 1-based line number.
 
-    Files may be split across tasks: the line order within a file comes from
-    the split offset and the row order inside each split.  Numbering runs
-    per file.
+    A large file is read as several splits by several tasks, so numbering
+    does not sort a whole file in one task: each line's position inside its
+    split comes from monotonically_increasing_id (rows of one split are
+    consecutive within a task), and each split's offset is the running
+    count of the earlier splits of the same file, taken from a table with
+    one row per split.
     """
     from pyspark.sql import Window
 
@@ -45,5 +48,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file").orderBy("_block", "_seq")
-    return raw.select("file", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return raw.join(offsets, ["file", "_block"]).select(
+        "file",
+        (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

@@ -70,3 +70,19 @@ def test_text_round_trip_with_line_numbers(spark, scratch):
     parsed = rt.parse_tier_lines(lines.withColumn("file", F.concat(F.lit("/x/output1/"), F.col("file"))))
     vals = [r["value"] for r in parsed.orderBy("line_no").collect()]
     assert vals[:2] == [2.67, -0.0] and math.isnan(vals[2])
+
+
+def test_line_numbers_across_splits(spark, scratch):
+    # A made-up text file large enough to be read as several splits.
+    path = scratch + "/big.txt"
+    with open(path, "w") as fh:
+        for i in range(200_000):
+            fh.write(f"line {i}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        lines = read_text_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 1
+        bad = lines.filter(F.col("line") != F.concat(F.lit("line "), (F.col("line_no") - 1).cast("string")))
+        assert bad.count() == 0 and lines.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
