@@ -49,6 +49,14 @@ def engineer_features(clean: DataFrame, weights=fc.SUCCESS_WEIGHTS) -> DataFrame
     )
 
 
+def drop_vector_columns(df: DataFrame) -> DataFrame:
+    """Drop ML vector columns, which text and CSV outputs cannot hold."""
+    from pyspark.ml.linalg import VectorUDT
+
+    vectors = [f.name for f in df.schema.fields if isinstance(f.dataType, VectorUDT)]
+    return df.drop(*vectors)
+
+
 def tag_tokens(df: DataFrame, col: str = "genres") -> DataFrame:
     """One row per tag token (unstripped, empty tokens kept); null gives none."""
     return df.select(F.explode(split_tokens(col, ";")).alias("tag"))

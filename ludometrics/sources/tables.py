@@ -75,7 +75,7 @@ def normalize_catalog(df: DataFrame) -> DataFrame:
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw catalog export (Parquet, or CSV with a header) by column name."""
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+        df = read_csv(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
     return normalize_catalog(spread(df))
@@ -84,3 +84,30 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 def read_game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``game_catalog`` table of a data folder."""
     return read_catalog(spark, table_path(data_dir, "game_catalog"))
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
+    """Read CSV with a header (a file or a folder of parts).
+
+    Quotes are escaped by doubling, as the sinks write them.  Without a
+    schema every column is read as text; types are assigned by the cleaning
+    step rather than inferred from a sample.
+    """
+    opts = {"header": True, "escape": '"', "multiLine": True, **options}
+    reader = spark.read.options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def scan_columns(df: DataFrame, required) -> DataFrame:
+    """Project columns by header name; a missing column raises.
+
+    A table without any columns (an empty file) gives no rows.
+    """
+    if not df.columns:
+        return df.sparkSession.createDataFrame([], ", ".join(f"`{c}` string" for c in required))
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns {missing}")
+    return df.select(*required)
