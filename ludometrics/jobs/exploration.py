@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import exploration as ex
 from ..session import materialize
+from ..operators import cleaning
+from ..operators import features as feat
+from ..sources.tables import read_game_catalog
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import pearson as _pearson
@@ -44,6 +47,21 @@ def explore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.explore(materialize(load_features(spark, data_dir)))
 
 
+def _clean_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_game_catalog(spark, data_dir)
+    return cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw())
+
+
+def developer_success_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, mean success score and free share per developer."""
+    return ex.developer_summary(_clean_with_owners(spark, data_dir))
+
+
+def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games and mean success score per release year."""
+    return ex.release_year_trend(_clean_with_owners(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 _TOKENS = """, tokens AS (
@@ -72,3 +90,13 @@ PRICE_SUCCESS_CORR_SQL = _W + f"""
 SELECT {_pearson('COALESCE(price, 0.0)', 'COALESCE(success_metric, 0.0)')} AS correlation FROM features"""
 RATINGS_SUCCESS_CORR_SQL = _W + f"""
 SELECT {_pearson('COALESCE(positive_ratings, 0.0)', 'COALESCE(success_metric, 0.0)')} AS correlation FROM features"""
+DEVELOPER_SUCCESS_SUMMARY_SQL = _W + """
+SELECT developer, CAST(count(*) AS BIGINT) AS games, avg(success_metric) AS avg_success,
+       avg(CASE WHEN price = 0 THEN 1 ELSE 0 END) AS free_share
+FROM scored GROUP BY developer"""
+RELEASE_YEAR_TREND_SQL = _W + """
+SELECT CASE WHEN regexp_matches(release_date, '^\\d{4}-\\d{2}-\\d{2}$') THEN CAST(substr(release_date, 1, 4) AS INTEGER)
+            WHEN regexp_matches(release_date, '^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \\d{1,2}, \\d{4}$')
+            THEN CAST(right(release_date, 4) AS INTEGER) END AS release_year,
+       CAST(count(*) AS BIGINT) AS games, avg(success_metric) AS avg_success
+FROM scored GROUP BY 1"""

@@ -74,7 +74,13 @@ features AS (
   FROM (SELECT *, COALESCE((({_owner_part(1)}) + ({_owner_part(2)})) // 2, 0) AS owners_numeric FROM clean) c
 )"""
 
-CATALOG_WITH = "WITH " + CLEAN_CTE.strip() + ",\n" + FEATURES_CTE.strip() + "\n"
+SCORED_CTE = f"""
+scored AS (
+  SELECT *, positive_ratings * 5e-1 + average_playtime * 3e-1 + CAST(owners_numeric AS DOUBLE) * 2e-1 AS success_metric
+  FROM (SELECT *, COALESCE((({_owner_part(1)}) + ({_owner_part(2)})) // 2, 0) AS owners_numeric FROM clean) c
+)"""
+
+CATALOG_WITH = "WITH " + CLEAN_CTE.strip() + ",\n" + FEATURES_CTE.strip() + ",\n" + SCORED_CTE.strip() + "\n"
 
 REPORT_GENRES_SQL = (
     "('Action', 'Adventure', 'Casual', 'Indie', 'Massively Multiplayer', 'Racing', 'RPG', "
