@@ -38,3 +38,30 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("bigint"))
         .drop("_pid", "_pos", "_off")
     )
+
+
+def running_total_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows strictly before each row in ``order``.
+
+    ``order`` must be unique per row.  Rows are range-partitioned by
+    ``order``; each partition's running total comes from a window over that
+    partition alone, and partitions are shifted by the totals of the
+    partitions before them (a table with one row per partition), so no step
+    gathers all rows into one task.  Sums stay exact for integer values.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(F.col(order))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
