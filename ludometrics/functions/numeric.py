@@ -52,3 +52,22 @@ def round_fixed(col: Column | str, digits: int = 2) -> Column:
     return F.when(~is_finite(c), c).otherwise(
         python_fixed(c, digits).try_cast("double") + F.lit(0.0)
     )
+
+
+# Scale at which report means are summed exactly.  Measures carry at most a
+# few decimals, so summing them as decimals makes a mean independent of the
+# order in which partitions are combined (a double sum is not), which keeps
+# two-decimal report values from flipping between runs or engines.
+MEAN_SCALE = 6
+
+
+def exact_mean(col: Column | str) -> Column:
+    """Mean of the non-null values, summed as DECIMAL(38, 6).
+
+    The decimal sum is cast to double and divided by the count.  Any NaN or
+    infinite value makes the result the plain double mean (NaN or infinite).
+    """
+    c = _c(col)
+    finite = is_finite(c)
+    dec_sum = F.sum(F.when(finite, c).cast(f"decimal(38,{MEAN_SCALE})"))
+    return F.when(F.count_if(~finite) > 0, F.avg(c)).otherwise(dec_sum.cast("double") / F.count(c))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports as rp
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
+from .sqltext import exact_mean as _mean
 from .sqltext import REPORT_GENRES_SQL as _GENRES
 from .sqltext import pearson as _pearson
 from .sqltext import round2 as _round2
@@ -47,7 +48,7 @@ def learn_success_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 PRICE_TIER_REPORT_SQL = _W + f"""
-SELECT price_tier, {_round2('avg(success_metric)')} AS avg_success
+SELECT price_tier, {_round2(_mean('success_metric'))} AS avg_success
 FROM features
 WHERE price_tier IS NOT NULL AND {_strip('price_tier')} NOT IN ('', '0')
   AND success_metric IS NOT NULL AND success_metric >= 0 AND success_metric <> 'Infinity'::DOUBLE
@@ -62,8 +63,8 @@ _OCCURRENCES = f""", occ AS (
   ) t WHERE genre IN {_GENRES}
 )"""
 GENRE_REPORT_SQL = _W + _OCCURRENCES + f"""
-SELECT genre, {_round2('avg(success_metric)')} AS avg_success, {_round2('avg(average_playtime)')} AS avg_playtime,
-       {_round2('avg(positive_ratings)')} AS avg_positive_ratings, {_round2('avg(price)')} AS avg_price
+SELECT genre, {_round2(_mean('success_metric'))} AS avg_success, {_round2(_mean('average_playtime'))} AS avg_playtime,
+       {_round2(_mean('positive_ratings'))} AS avg_positive_ratings, {_round2(_mean('price'))} AS avg_price
 FROM occ GROUP BY genre ORDER BY genre"""
 GENRE_TIER_BREAKDOWN_SQL = _W + _OCCURRENCES + """
 SELECT genre, price_tier, CAST(count(*) AS BIGINT) AS occurrences, avg(success_metric) AS avg_success

@@ -101,3 +101,11 @@ def pearson(x: str, y: str) -> str:
         f"(CASE WHEN stddev_pop({x}) <> 0 AND stddev_pop({y}) <> 0 "
         f"THEN covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})) END)"
     )
+
+
+def exact_mean(x: str) -> str:
+    """The decimal-summed mean of the report jobs."""
+    return (
+        f"(CASE WHEN count(*) FILTER (WHERE isnan({x}) OR isinf({x})) > 0 THEN avg({x}) "
+        f"ELSE CAST(sum(CAST(CASE WHEN isfinite({x}) THEN {x} END AS DECIMAL(38,6))) AS DOUBLE) / count({x}) END)"
+    )

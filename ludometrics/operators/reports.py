@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import catalog as fc
-from ..functions.numeric import pearson, round_fixed
+from ..functions.numeric import exact_mean, pearson, round_fixed
 from ..functions.text import strip_whitespace
 
 # Genres the genre report keeps, matched case-sensitively after stripping.
@@ -54,7 +54,7 @@ def tier_means_input(features: DataFrame) -> DataFrame:
 
 def tier_means(features: DataFrame) -> DataFrame:
     """Unrounded mean score per stored tier over the rows the report keeps."""
-    return tier_means_input(features).groupBy("price_tier").agg(F.avg("success_metric").alias("avg_success"))
+    return tier_means_input(features).groupBy("price_tier").agg(exact_mean("success_metric").alias("avg_success"))
 
 
 def price_tier_report(features: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def genre_occurrences(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
 def genre_means(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
     """Unrounded means of score, playtime, positive ratings and price per genre."""
     return genre_occurrences(features, allowed).groupBy("genre").agg(
-        F.avg("success_metric").alias("avg_success"),
-        F.avg("average_playtime").alias("avg_playtime"),
-        F.avg("positive_ratings").alias("avg_positive_ratings"),
-        F.avg("price").alias("avg_price"),
+        exact_mean("success_metric").alias("avg_success"),
+        exact_mean("average_playtime").alias("avg_playtime"),
+        exact_mean("positive_ratings").alias("avg_positive_ratings"),
+        exact_mean("price").alias("avg_price"),
     )
 
 

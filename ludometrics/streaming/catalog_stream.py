@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numeric import round_fixed
+from ..functions.numeric import MEAN_SCALE, is_finite, round_fixed
 from ..operators import cleaning, features as feat, reports as rp
 from ..session import join
 from ..sources.tables import RAW_TEXT_COLUMNS, normalize_catalog
@@ -183,32 +183,48 @@ class CatalogStream:
         return self._all("rejected").groupBy(*raw_cols, "reason").agg(F.sum("dropped").cast("bigint").alias("dropped"))
 
     def tier_report(self) -> DataFrame:
-        merged = self._all("tier_partial").groupBy("price_tier").agg((F.sum("s") / F.sum("n")).alias("avg_success"))
+        merged = self._all("tier_partial").groupBy("price_tier").agg(_merged_mean("s").alias("avg_success"))
         return merged.select("price_tier", round_fixed("avg_success").alias("avg_success")).orderBy("price_tier")
 
     def genre_report(self) -> DataFrame:
         p = self._all("genre_partial")
-        merged = p.groupBy("genre").agg(
-            *[(F.sum(f"s_{m}") / F.sum("n")).alias(m) for m in rp.GENRE_REPORT_METRICS]
-        )
+        merged = p.groupBy("genre").agg(*[_merged_mean(m).alias(m) for m in rp.GENRE_REPORT_METRICS])
         return merged.select("genre", *[round_fixed(m).alias(m) for m in rp.GENRE_REPORT_METRICS]).orderBy("genre")
 
     def correlation_report(self) -> DataFrame:
         return merged_correlations(self._all("corr_partial"))
 
 
+def _mean_parts(col: str, tag: str) -> list:
+    """Mergeable parts of a report mean: exact decimal sum, double sum, count, non-finite count."""
+    c = F.col(col)
+    finite = is_finite(c)
+    return [
+        F.sum(F.when(finite, c).cast(f"decimal(38,{MEAN_SCALE})")).alias(f"dec_{tag}"),
+        F.sum(c).alias(f"dbl_{tag}"),
+        F.count(c).alias(f"n_{tag}"),
+        F.count_if(~finite).alias(f"bad_{tag}"),
+    ]
+
+
+def _merged_mean(tag: str):
+    """Mean from summed parts; equals :func:`exact_mean` over all rows at once."""
+    n = F.sum(f"n_{tag}")
+    return F.when(F.sum(f"bad_{tag}") > 0, F.sum(f"dbl_{tag}") / n).otherwise(
+        F.sum(f"dec_{tag}").cast("double") / n
+    )
+
+
 def tier_partials(features: DataFrame) -> DataFrame:
-    """Per tier, the score sum and count of rows the tier report keeps."""
+    """Per tier, the mergeable mean parts of the rows the tier report keeps."""
     kept = rp.tier_means_input(features)
-    return kept.groupBy("price_tier").agg(F.sum("success_metric").alias("s"), F.count(F.lit(1)).alias("n"))
+    return kept.groupBy("price_tier").agg(*_mean_parts("success_metric", "s"))
 
 
 def genre_partials(features: DataFrame) -> DataFrame:
     occ = rp.genre_occurrences(features)
     src = dict(zip(rp.GENRE_REPORT_METRICS, rp.GENRE_MEASURES))
-    return occ.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(src[m]).alias(f"s_{m}") for m in rp.GENRE_REPORT_METRICS]
-    )
+    return occ.groupBy("genre").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in _mean_parts(src[m], m)])
 
 
 def correlation_partials(features: DataFrame) -> DataFrame:
