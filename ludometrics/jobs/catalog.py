@@ -80,7 +80,7 @@ def genre_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.with_genre_flags(load_features(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return.
 
 CLEAN_CATALOG_SQL = _W + "SELECT * FROM clean"
 ENGINEER_FEATURES_SQL = _W + "SELECT * FROM features"

@@ -62,7 +62,7 @@ def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.release_year_trend(_clean_with_owners(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return.
 
 _TOKENS = """, tokens AS (
   SELECT unnest(string_split(genres, ';')) AS genre, success_metric, average_playtime

@@ -45,7 +45,7 @@ def learn_success_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_weights(spark, load_features(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return.
 
 PRICE_TIER_REPORT_SQL = _W + f"""
 SELECT price_tier, {_round2(_mean('success_metric'))} AS avg_success

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what several jobs return.
+"""Building blocks of the equivalent SQL that states what several jobs return.
 
 The SQL is plain DuckDB-dialect text over views named after the input
 tables (``game_catalog``, ``report_lines``).  Tests run it with DuckDB and

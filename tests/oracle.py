@@ -1,4 +1,4 @@
-"""Comparison of Spark job results with reference SQL run by DuckDB."""
+"""Comparison of Spark job results with equivalent SQL run by DuckDB."""
 
 from __future__ import annotations
 
