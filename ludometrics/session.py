@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="ludometrics-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
