@@ -38,7 +38,6 @@ from ..sources.tables import RAW_TEXT_COLUMNS, normalize_catalog
 RAW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS] + [T.StructField("ingested_at", T.TimestampType())]
 )
-OUTPUTS = ("clean", "rejected", "seen", "tier_partial", "genre_partial", "corr_partial")
 
 
 def _hadoop_is_dir(spark: SparkSession, path: str) -> bool:
