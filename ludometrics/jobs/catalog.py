@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, exploration, features as feat
+from ..session import materialize
 from ..sources.tables import read_game_catalog
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import whole as _whole
@@ -77,7 +78,7 @@ def genre_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with one 0/1 indicator column per genre tag."""
-    return feat.with_genre_flags(load_features(spark, data_dir))
+    return feat.with_genre_flags(materialize(load_features(spark, data_dir)))
 
 
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return.
