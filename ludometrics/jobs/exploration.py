@@ -11,6 +11,7 @@ from ..operators import features as feat
 from ..sources.tables import read_game_catalog
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
+from .sqltext import exact_mean as _mean
 from .sqltext import pearson as _pearson
 
 
@@ -68,23 +69,23 @@ _TOKENS = """, tokens AS (
   SELECT unnest(string_split(genres, ';')) AS genre, success_metric, average_playtime
   FROM features WHERE genres IS NOT NULL AND genres NOT IN ('', '0')
 )"""
-TOP_GENRES_BY_SUCCESS_SQL = _W + _TOKENS + """
-SELECT genre, avg(success_metric) AS avg_success FROM tokens GROUP BY genre
+TOP_GENRES_BY_SUCCESS_SQL = _W + _TOKENS + f"""
+SELECT genre, {_mean('success_metric')} AS avg_success FROM tokens GROUP BY genre
 ORDER BY avg_success DESC NULLS LAST, genre LIMIT 10"""
-TOP_GENRES_BY_PLAYTIME_SQL = _W + _TOKENS + """
-SELECT genre, avg(average_playtime) AS avg_playtime FROM tokens GROUP BY genre
+TOP_GENRES_BY_PLAYTIME_SQL = _W + _TOKENS + f"""
+SELECT genre, {_mean('average_playtime')} AS avg_playtime FROM tokens GROUP BY genre
 ORDER BY avg_playtime DESC NULLS LAST, genre LIMIT 10"""
-PRICE_TIER_SUMMARY_SQL = _W + """
+PRICE_TIER_SUMMARY_SQL = _W + f"""
 SELECT CASE WHEN price = 0 THEN 'Free' WHEN price <= 10 THEN 'Low'
             WHEN price > 10 AND price <= 30 THEN 'Medium' ELSE 'High' END AS price_tier,
-       avg(success_metric) AS avg_success, CAST(count(*) AS BIGINT) AS game_count
+       {_mean('success_metric')} AS avg_success, CAST(count(*) AS BIGINT) AS game_count
 FROM features GROUP BY 1"""
-TOP_SENTIMENTS_BY_SUCCESS_SQL = _W + """
-SELECT sentiment_score, avg(success_metric) AS avg_success FROM features GROUP BY sentiment_score
+TOP_SENTIMENTS_BY_SUCCESS_SQL = _W + f"""
+SELECT sentiment_score, {_mean('success_metric')} AS avg_success FROM features GROUP BY sentiment_score
 ORDER BY avg_success DESC NULLS LAST, sentiment_score ASC NULLS LAST LIMIT 10"""
-PLAYTIME_BY_PRICE_RANGE_SQL = _W + """
+PLAYTIME_BY_PRICE_RANGE_SQL = _W + f"""
 SELECT CASE WHEN price < 10 THEN '<10' WHEN price >= 10 AND price < 30 THEN '10-30' ELSE '30+' END AS price_range,
-       avg(average_playtime) AS avg_playtime
+       {_mean('average_playtime')} AS avg_playtime
 FROM features GROUP BY 1"""
 PRICE_SUCCESS_CORR_SQL = _W + f"""
 SELECT {_pearson('COALESCE(price, 0.0)', 'COALESCE(success_metric, 0.0)')} AS correlation FROM features"""
