@@ -66,8 +66,8 @@ GENRE_REPORT_SQL = _W + _OCCURRENCES + f"""
 SELECT genre, {_round2(_mean('success_metric'))} AS avg_success, {_round2(_mean('average_playtime'))} AS avg_playtime,
        {_round2(_mean('positive_ratings'))} AS avg_positive_ratings, {_round2(_mean('price'))} AS avg_price
 FROM occ GROUP BY genre ORDER BY genre"""
-GENRE_TIER_BREAKDOWN_SQL = _W + _OCCURRENCES + """
-SELECT genre, price_tier, CAST(count(*) AS BIGINT) AS occurrences, avg(success_metric) AS avg_success
+GENRE_TIER_BREAKDOWN_SQL = _W + _OCCURRENCES + f"""
+SELECT genre, price_tier, CAST(count(*) AS BIGINT) AS occurrences, {_mean('success_metric')} AS avg_success
 FROM occ GROUP BY genre, price_tier"""
 _KEPT = """, kept AS (
   SELECT * FROM features WHERE positive_ratings IS NOT NULL AND negative_ratings IS NOT NULL
