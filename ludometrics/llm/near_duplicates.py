@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from .textarrays import (
 
 BINS = 128
 ROWS = 4  # bins per band: a pair of similarity 0.75 misses all 32 bands once in 190,000 times
+PROFILE_BITS = 512
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -137,6 +141,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> Da
     return both.where(F.col("shared") * 100 >= similarity_percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _sets_with_profiles(texts: Texts, shingle_words: int) -> list:
+    """The shingle set of each text, and a bitmap of the hash ranges that its shingles fall in."""
+    values, bounds = shingle_sets(texts, shingle_words)
+    n = len(bounds) - 1
+    bits = np.zeros((n, PROFILE_BITS), dtype=bool)
+    bits[np.repeat(np.arange(n), np.diff(bounds)), (mix(values) % np.uint64(PROFILE_BITS)).astype(np.int64)] = True
+    packed = np.packbits(bits, axis=1).view(np.int64).ravel()
+    return [lists_of(values, bounds), lists_of(packed, np.arange(n + 1) * (PROFILE_BITS // 64))]
+
+
+def _only_in(one: str, other: str) -> F.Column:
+    """At least how many shingles of one set the other lacks: the bits that only its bitmap has."""
+    words = [F.bit_count(F.expr(f"{one}.profile[{i}] & ~{other}.profile[{i}]")) for i in range(PROFILE_BITS // 64)]
+    return reduce(add, words)
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -174,16 +194,17 @@ def near_duplicates(
     buckets = rows.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     order = Window.partitionBy("bucket").orderBy("set_key")
-    members = buckets.join(shared, "bucket").withColumn("rank", F.row_number().over(order) - 1).checkpoint()
+    members = buckets.join(shared, "bucket").withColumn("rank", F.row_number().over(order) - 1)
+    members = members.drop("members").checkpoint()
 
-    shingles = text_function(lambda texts: [lists_of(*shingle_sets(texts, shingle_words))], "shingles array<bigint>")
+    shingles = text_function(lambda texts: _sets_with_profiles(texts, shingle_words), "shingles array<bigint>, profile array<bigint>")
     wanted = members.select("set_key").distinct().join(classes, "set_key").select("set_key", "first.*")
     same = F.col("w.doc_id").eqNullSafe(F.col(f"d.{id_col}")) & (F.col("w.text_key") == F.xxhash64(F.col(f"d.{text_col}").cast("string")))
     found = docs.select(id_col, text_col).alias("d").join(wanted.alias("w"), same)
     found = found.select("set_key", F.col(f"d.{text_col}").cast("string").alias("text")).dropDuplicates(["set_key"])
     sketches = rows.select("set_key", "sketch").join(wanted.select("set_key"), "set_key", "left_semi")
     sketches = sketches.dropDuplicates(["set_key"])
-    sets = found.select("set_key", shingles("text").alias("s")).select("set_key", "s.shingles")
+    sets = found.select("set_key", shingles("text").alias("s")).select("set_key", "s.*")
     sets = sets.join(sketches, "set_key").checkpoint()
 
     spark = docs.sparkSession
@@ -199,7 +220,15 @@ def near_duplicates(
         if left.isEmpty():
             break
         hubs = left.where((F.col("rank") >= low) & (F.col("rank") < high)).alias("h")
-        near = F.least("h.n_shingles", "m.n_shingles") * 100 >= F.greatest("h.n_shingles", "m.n_shingles") * similarity_percent
+        # Similar sets share at least this many shingles, so neither lacks more than the rest of the other.
+        least = (F.col("h.n_shingles") + F.col("m.n_shingles")) * similarity_percent / (100 + similarity_percent)
+        near = F.least("h.n_shingles", "m.n_shingles") >= least
+        if low:
+            # Rules out nearly all pairs of a large group of loosely edited copies, and no similar pair.
+            left = left.join(sets.select("set_key", "profile"), "set_key").checkpoint()
+            hubs = left.where((F.col("rank") >= low) & (F.col("rank") < high)).alias("h")
+            near &= F.col("h.n_shingles") - _only_in("h", "m") >= least
+            near &= F.col("m.n_shingles") - _only_in("m", "h") >= least
         star = (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.rank") < F.col("m.rank")) & (F.col("h.root") != F.col("m.root"))
         pairs = hubs.join(left.alias("m"), star & near).select(F.col("h.set_key").alias("a"), F.col("m.set_key").alias("b"))
         pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
