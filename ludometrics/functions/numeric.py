@@ -61,13 +61,21 @@ def round_fixed(col: Column | str, digits: int = 2) -> Column:
 MEAN_SCALE = 6
 
 
+def as_decimal(col: Column | str) -> Column:
+    """The value as DECIMAL(38, 6), or null where that would lose its size or precision."""
+    c = _c(col)
+    d = c.try_cast(f"decimal(38,{MEAN_SCALE})")
+    return F.when(F.abs(d.cast("double") - c) <= F.abs(c) * 1e-12, d)
+
+
 def exact_mean(col: Column | str) -> Column:
     """Mean of the non-null values, summed as DECIMAL(38, 6).
 
-    The decimal sum is cast to double and divided by the count.  Any NaN or
-    infinite value makes the result the plain double mean (NaN or infinite).
+    The decimal sum is cast to double and divided by the count.  If any value
+    has no exact decimal form (NaN, infinite, very large or very small), or
+    the sum gets too large, the result is the plain double mean.
     """
     c = _c(col)
-    finite = is_finite(c)
-    dec_sum = F.sum(F.when(finite, c).cast(f"decimal(38,{MEAN_SCALE})"))
-    return F.when(F.count_if(~finite) > 0, F.avg(c)).otherwise(dec_sum.cast("double") / F.count(c))
+    d = as_decimal(c)
+    exact = F.try_sum(d).cast("double") / F.count(c)
+    return F.when(F.count(d) < F.count(c), F.avg(c)).otherwise(F.coalesce(exact, F.avg(c)))

@@ -47,7 +47,7 @@ def blank_to_null(col: Column | str) -> Column:
     return F.when(s != F.lit(""), s)
 
 
-def parse_float(col: Column | str) -> Column:
+def parse_float(col: Column | str, underscores: bool = True) -> Column:
     """Read text as Python's float() would; anything else gives null.
 
     Surrounding white space is allowed, as are underscores between digits,
@@ -56,26 +56,29 @@ def parse_float(col: Column | str) -> Column:
     and exponent marks takes a fast path: on that alphabet Spark's cast and
     Python agree.  Other text is checked against Python's syntax first;
     then only a signed 'nan' needs its sign removed before the cast.
+    ``underscores=False`` gives null for digits grouped by underscores.
     """
     s = strip_whitespace(col)
     plain = F.translate(s, "0123456789.eE+-", "") == F.lit("")
     checked = F.when(
         s.rlike(FLOAT_PATTERN), F.regexp_replace(s, r"_|^[+-](?=(?i:nan)$)", "").try_cast("double")
     )
+    if not underscores:
+        checked = F.when(~s.contains("_"), checked)
     return F.when(plain, s.try_cast("double")).otherwise(checked)
 
 
-def parse_whole(col: Column | str) -> Column:
+def parse_whole(col: Column | str, underscores: bool = True) -> Column:
     """Read text as a whole number (64-bit); anything else gives null.
 
     Digits with an optional sign take a fast path through Spark's cast;
     digits grouped by underscores, as Python's int() accepts, are checked
-    against the full syntax first.
+    against the full syntax first.  ``underscores=False`` gives null for them.
     """
     s = strip_whitespace(col)
     plain = F.translate(s, "0123456789+-", "") == F.lit("")
     grouped = F.when(s.rlike(WHOLE_PATTERN), F.regexp_replace(s, "_", "").try_cast("bigint"))
-    return F.when(plain, s.try_cast("bigint")).otherwise(grouped)
+    return F.when(plain, s.try_cast("bigint")).otherwise(grouped if underscores else F.lit(None))
 
 
 def split_tokens(col: Column | str, sep: str = ";") -> Column:

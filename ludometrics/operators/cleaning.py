@@ -32,7 +32,7 @@ CLEAN_COLUMNS = (
 
 def app_id(col: Column | str = "appid") -> Column:
     """The id as a 64-bit integer; null when blank or not a whole number."""
-    return parse_whole(col)
+    return parse_whole(col, underscores=False)
 
 
 def keep_row(id_col: str = "appid", name_col: str = "name") -> Column:
@@ -51,8 +51,8 @@ def drop_reason(id_col: str = "appid", name_col: str = "name") -> Column:
 def _typed_exprs() -> dict:
     exprs = {"app_id": app_id("appid")}
     exprs.update({c: blank_to_null(c) for c in TEXT_COLUMNS})
-    exprs.update({c: parse_whole(c) for c in WHOLE_MEASURES})
-    exprs.update({c: parse_float(c) for c in MEASURES})
+    exprs.update({c: parse_whole(c, underscores=False) for c in WHOLE_MEASURES})
+    exprs.update({c: parse_float(c, underscores=False) for c in MEASURES})
     return exprs
 
 

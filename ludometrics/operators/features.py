@@ -14,9 +14,6 @@ FEATURE_COLUMNS = (
     "sentiment_score", "has_achievements", "owners_numeric", "success_metric",
 )
 
-# Largest vocabulary for which one indicator column per tag is written.
-MAX_FLAG_COLUMNS = 4096
-
 
 def owners_midpoint_from_raw():
     """The owner midpoint computed from a raw export row (for :func:`clean_catalog` extras)."""
@@ -151,17 +148,13 @@ def flag_columns(vocabulary: list[str]) -> list[tuple[str, str]]:
     return out
 
 
-def with_genre_flags(features: DataFrame, col: str = "genres", max_columns: int = MAX_FLAG_COLUMNS) -> DataFrame:
+def with_genre_flags(features: DataFrame, col: str = "genres") -> DataFrame:
     """The feature table with one 0/1 column per tag, set by substring match.
 
-    The schema depends on the data, so the vocabulary is collected; its size
-    is counted first and must not exceed ``max_columns``.
+    The schema depends on the data, so the vocabulary is collected: one name
+    for each column of the result.
     """
-    vocab_df = tag_vocabulary(features, col).select("tag")
-    size = vocab_df.count()
-    if size > max_columns:
-        raise ValueError(f"{size} distinct tags exceed the limit of {max_columns} indicator columns")
-    tags = [r["tag"] for r in vocab_df.collect()]
+    tags = [r["tag"] for r in tag_vocabulary(features, col).select("tag").collect()]
     g = F.col(col)
     flags = [
         F.when(g.contains(F.lit(tag)), 1).otherwise(0).cast("int").alias(name)
@@ -182,7 +175,7 @@ def scaled_price(features: DataFrame) -> DataFrame:
     b = groups.filter(~F.isnan("price")).agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
     lo, hi = (b["lo"], b["hi"]) if b is not None else (None, None)
     if lo is None:
-        scaled = F.lit(None).cast("double")
+        scaled = F.when(F.isnan("price"), F.col("price"))
     elif hi == lo:
         scaled = F.when(F.isnan("price"), F.col("price")).otherwise(F.lit(0.5))
     else:

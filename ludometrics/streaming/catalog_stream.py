@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numeric import MEAN_SCALE, is_finite, round_fixed
+from ..functions.numeric import as_decimal, round_fixed
 from ..operators import cleaning, features as feat, reports as rp
 from ..session import join
 from ..sources.tables import RAW_TEXT_COLUMNS, normalize_catalog
@@ -71,7 +71,13 @@ def read_catalog_stream(spark: SparkSession, path: str, files_per_trigger: int |
 
 
 def fingerprint(cols) -> "F.Column":
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    """A hash of all raw values; times count in microseconds, whatever the session's time zone."""
+    values = [F.unix_micros(c).alias(c) if c == "ingested_at" else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+
+
+def utc_day(col: str) -> "F.Column":
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))
 
 
 class CatalogStream:
@@ -92,7 +98,8 @@ class CatalogStream:
         root = self.path(name)
         if not _exists(self.spark, root):
             return self.spark.createDataFrame([], schema + ", batch long")
-        return self.spark.read.option("basePath", root).parquet(root).filter(F.col("batch") < batch_id)
+        reader = self.spark.read.schema(schema + ", batch long").option("basePath", root)
+        return reader.parquet(root).filter(F.col("batch") < batch_id)
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by=None) -> None:
         w = df.write.mode("overwrite")
@@ -108,7 +115,7 @@ class CatalogStream:
             rows.groupBy(*raw_cols)
             .agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("fp", fingerprint(raw_cols))
-            .withColumn("day", F.to_date("ingested_at"))
+            .withColumn("day", utc_day("ingested_at"))
             .withColumn("valid", cleaning.keep_row())
             .persist()
         )
@@ -195,14 +202,14 @@ class CatalogStream:
 
 
 def _mean_parts(col: str, tag: str) -> list:
-    """Mergeable parts of a report mean: exact decimal sum, double sum, count, non-finite count."""
+    """Mergeable parts of a report mean: exact decimal sum, double sum, count, count without exact decimal."""
     c = F.col(col)
-    finite = is_finite(c)
+    d = as_decimal(c)
     return [
-        F.sum(F.when(finite, c).cast(f"decimal(38,{MEAN_SCALE})")).alias(f"dec_{tag}"),
+        F.try_sum(d).alias(f"dec_{tag}"),
         F.sum(c).alias(f"dbl_{tag}"),
         F.count(c).alias(f"n_{tag}"),
-        F.count_if(~finite).alias(f"bad_{tag}"),
+        (F.count(c) - F.when(F.try_sum(d).isNotNull(), F.count(d)).otherwise(0)).alias(f"bad_{tag}"),
     ]
 
 
@@ -210,7 +217,7 @@ def _merged_mean(tag: str):
     """Mean from summed parts; equals :func:`exact_mean` over all rows at once."""
     n = F.sum(f"n_{tag}")
     return F.when(F.sum(f"bad_{tag}") > 0, F.sum(f"dbl_{tag}") / n).otherwise(
-        F.sum(f"dec_{tag}").cast("double") / n
+        F.coalesce(F.try_sum(f"dec_{tag}").cast("double"), F.sum(f"dbl_{tag}")) / n
     )
 
 
@@ -241,6 +248,7 @@ def correlation_partials(features: DataFrame) -> DataFrame:
             (F.var_pop(x) * F.count(F.lit(1))).alias("m2x"),
             (F.var_pop(y) * F.count(F.lit(1))).alias("m2y"),
             (F.covar_pop(x, y) * F.count(F.lit(1))).alias("cxy"),
+            F.min(x).alias("min_x"), F.max(x).alias("max_x"), F.min(y).alias("min_y"), F.max(y).alias("max_y"),
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -262,9 +270,11 @@ def merged_correlations(partials: DataFrame) -> DataFrame:
         F.sum(
             F.col("cxy") + F.col("n") * (F.col("mx") - F.col("total_mx")) * (F.col("my") - F.col("total_my"))
         ).alias("total_cxy"),
+        # Merged means leave a rounding residue, so equal values are told by their bounds.
+        ((F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))).alias("varied"),
     )
     m2x, m2y, cxy = F.col("total_m2x"), F.col("total_m2y"), F.col("total_cxy")
-    corr = F.when((m2x != 0) & (m2y != 0), F.try_divide(cxy, F.sqrt(m2x * m2y)))
+    corr = F.when(F.col("varied") & (m2x != 0) & (m2y != 0), F.try_divide(cxy, F.sqrt(m2x * m2y)))
     labels = spark.createDataFrame([(label, i) for i, (label, _) in enumerate(rp.CORRELATION_FEATURES)], "feature string, i int")
     return (
         labels.join(merged, "feature", "left")
