@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import decontamination, html_text, language_model, mixing, near_duplicates, quality, repeated_passages, token_counts, toxicity
+from .textarrays import when_small
 
 
 TOXIC = 0.7  # documents with this score or more count as toxic
@@ -49,7 +50,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_for_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``toxicity`` learned from the labelled ones that aren't held out."""
     known = labels.where(~_held_out(3, 1)).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(when_small(known), "doc_id"))
     return toxicity.score_toxicity(docs, model)
 
 

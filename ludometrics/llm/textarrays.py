@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Texts are taken together up to this many bytes; a longer text comes alone.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _U64 = np.uint64
 _BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
@@ -52,7 +52,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U64(33))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     n = 1 << log_size
@@ -128,7 +128,7 @@ def find_words(texts: Texts, separators: np.ndarray = SPACES) -> Words:
 
 def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run ``codes[start:end]`` of unsigned numbers."""
-    up, down = _powers(max(int(len(codes)).bit_length(), 22))
+    up, down = _powers(max(int(len(codes)).bit_length(), 20))
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * up[: len(codes)], out=sums[1:])
     lengths = (ends - starts).astype(np.uint64)
