@@ -5,41 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, exploration, features as feat
-from ..session import materialize
+from ..session import materialize, new_run_dir
+from ..sources.sinks import written
 from ..sources.tables import read_game_catalog
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import whole as _whole
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_catalog(read_game_catalog(spark, data_dir))
+def load_clean(spark: SparkSession, data_dir: str, text=None) -> DataFrame:
+    return cleaning.clean_catalog(read_game_catalog(spark, data_dir), text=text)
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of the catalog; owner midpoints are parsed once per raw row."""
     raw = read_game_catalog(spark, data_dir)
-    return feat.engineer_features(cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw()))
+    clean = cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw(), text=("name", "genres", "owners"))
+    return feat.engineer_features(clean)
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, cleaned catalog: one row per distinct raw row with an id and a name."""
-    return load_clean(spark, data_dir)
+    """Typed, cleaned catalog, written as a table: one row per distinct raw row with an id and a name."""
+    return written(load_clean(spark, data_dir), new_run_dir(spark, "clean-catalog"))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table: tiers, rating totals, sentiment, flags, owner midpoint, score."""
-    return load_features(spark, data_dir)
+    """Feature table: tiers, rating totals, sentiment, flags, owner midpoint, score.
+
+    The written table also has an indicator column per genre tag.
+    """
+    return genre_flag_columns(spark, data_dir).select(*feat.FEATURE_COLUMNS)
 
 
 def rejected_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows dropped by cleaning, with the reason and the copies dropped."""
-    q = cleaning.rejected_rows(read_game_catalog(spark, data_dir))
+    """Raw rows dropped by cleaning, with the reason and the copies dropped; written with all raw columns."""
+    q = written(cleaning.rejected_rows(read_game_catalog(spark, data_dir)), new_run_dir(spark, "rejected-rows"))
     return q.select("appid", "name", "ingested_at", "reason", "dropped")
 
 
 def relisted_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """App ids keeping several rows after cleaning (padded or updated re-exports)."""
-    return cleaning.relisted_apps(load_clean(spark, data_dir))
+    return cleaning.relisted_apps(load_clean(spark, data_dir, text=("name",)))
 
 
 def catalog_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +58,11 @@ def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unstripped genre tags of the cleaned catalog with occurrence counts."""
-    return feat.tag_vocabulary(load_clean(spark, data_dir))
+    return feat.tag_vocabulary(load_clean(spark, data_dir, text=("genres",)))
 
 
 def approx_tag_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.approx_vocabulary_size(load_clean(spark, data_dir))
+    return feat.approx_vocabulary_size(load_clean(spark, data_dir, text=("genres",)))
 
 
 def owners_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +82,9 @@ def genre_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with one 0/1 indicator column per genre tag."""
-    return feat.with_genre_flags(materialize(load_features(spark, data_dir)))
+    """The feature table with one 0/1 indicator column per genre tag, written as a table."""
+    flagged = feat.with_genre_flags(materialize(load_features(spark, data_dir)))
+    return written(flagged, new_run_dir(spark, "features"))
 
 
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return.

@@ -48,19 +48,19 @@ def explore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.explore(materialize(load_features(spark, data_dir)))
 
 
-def _clean_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean_with_owners(spark: SparkSession, data_dir: str, text_col: str) -> DataFrame:
     raw = read_game_catalog(spark, data_dir)
-    return cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw())
+    return cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw(), text=(text_col,))
 
 
 def developer_success_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, mean success score and free share per developer."""
-    return ex.developer_summary(_clean_with_owners(spark, data_dir))
+    return ex.developer_summary(_clean_with_owners(spark, data_dir, "developer"))
 
 
 def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and mean success score per release year."""
-    return ex.release_year_trend(_clean_with_owners(spark, data_dir))
+    return ex.release_year_trend(_clean_with_owners(spark, data_dir, "release_date"))
 
 
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return.

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.numeric import round_fixed
+from ..operators import report_text as rt
 from ..operators import reports as rp
+from ..session import materialize, new_run_dir
+from ..sources.sinks import write_text
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import exact_mean as _mean
@@ -15,15 +19,24 @@ from .sqltext import strip as _strip
 
 
 def price_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.price_tier_report(load_features(spark, data_dir))
+    """Mean success score per price tier, also written as text lines."""
+    means = materialize(rp.tier_means(load_features(spark, data_dir)))
+    write_text(rt.tier_lines(means).coalesce(1), new_run_dir(spark, "tier-report"))
+    return means.select("price_tier", round_fixed("avg_success").alias("avg_success")).orderBy("price_tier")
 
 
 def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.genre_report(load_features(spark, data_dir))
+    """Four means per genre, also written as text lines."""
+    means = materialize(rp.genre_means(load_features(spark, data_dir)))
+    write_text(rt.genre_lines(means).coalesce(1), new_run_dir(spark, "genre-report"))
+    return means.select("genre", *[round_fixed(m).alias(m) for m in rp.GENRE_REPORT_METRICS]).orderBy("genre")
 
 
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.correlation_report(load_features(spark, data_dir))
+    """Three correlations with the success score, also written as text lines."""
+    values = materialize(rp.correlation_values(load_features(spark, data_dir)))
+    write_text(rt.correlation_lines(values).coalesce(1), new_run_dir(spark, "correlation-report"))
+    return values.select("feature", round_fixed("correlation").alias("correlation"))
 
 
 def genre_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ CLEAN_COLUMNS = (
 )
 
 
+def fingerprint(cols) -> Column:
+    """A hash of all raw values; times count in microseconds, whatever the session's time zone."""
+    values = [F.unix_micros(c).alias(c) if c == "ingested_at" else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+
+
 def app_id(col: Column | str = "appid") -> Column:
     """The id as a 64-bit integer; null when blank or not a whole number."""
     return parse_whole(col, underscores=False)
@@ -69,7 +75,7 @@ _TYPED_PREFIX = "typed__"
 _CARRIED = ("app_id", *WHOLE_MEASURES, *MEASURES)
 
 
-def _distinct_typed(raw: DataFrame, with_copies: bool, extra: dict | None = None) -> DataFrame:
+def _distinct_typed(raw: DataFrame, with_copies: bool, extra: dict | None = None, text=None) -> DataFrame:
     """Distinct raw rows carrying their parsed numbers.
 
     Numbers are parsed once per raw row, before the deduplication shuffle,
@@ -78,19 +84,26 @@ def _distinct_typed(raw: DataFrame, with_copies: bool, extra: dict | None = None
     values therefore stay materialised: filters on derived measures are not
     pushed below the deduplication, where they would re-run the parsing for
     every reference.  Text values are only stripped, after the shuffle.
+
+    With ``text``, rows are told apart by a SHA-256 hash of all raw values,
+    taken in the scan, and only these text columns are shuffled with it.
     """
     cols = list(RAW_COLUMNS)
     exprs = _typed_exprs()
     exprs.update(extra or {})
     carried = [*_CARRIED, *(extra or {})]
-    typed = raw.select(*cols, *[exprs[c].alias(_TYPED_PREFIX + c) for c in carried])
+    keys = cols if text is None else ["row_hash", *text]
+    row_hash = [] if text is None else [fingerprint(cols).alias("row_hash")]
+    typed = raw.select(*cols, *row_hash, *[exprs[c].alias(_TYPED_PREFIX + c) for c in carried])
     aggs = [F.first(_TYPED_PREFIX + c).alias(_TYPED_PREFIX + c) for c in carried]
+    if text is not None:
+        aggs.append(F.first("ingested_at").alias("ingested_at"))
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    return typed.groupBy(*cols).agg(*aggs)
+    return typed.groupBy(*keys).agg(*aggs)
 
 
-def _clean_projection(distinct_rows: DataFrame, extra=()) -> DataFrame:
+def _clean_projection(distinct_rows: DataFrame, extra=(), text=None) -> DataFrame:
     def out(c: str):
         if c in _CARRIED:
             return F.col(_TYPED_PREFIX + c)
@@ -98,22 +111,25 @@ def _clean_projection(distinct_rows: DataFrame, extra=()) -> DataFrame:
             return F.col(c)
         return blank_to_null(c)
 
+    kept = [c for c in CLEAN_COLUMNS if text is None or c in text or c not in TEXT_COLUMNS]
     return distinct_rows.select(
-        *[out(c).alias(c) for c in CLEAN_COLUMNS], *[F.col(_TYPED_PREFIX + c).alias(c) for c in extra]
+        *[out(c).alias(c) for c in kept], *[F.col(_TYPED_PREFIX + c).alias(c) for c in extra]
     )
 
 
-def clean_catalog(raw: DataFrame, extra: dict | None = None) -> DataFrame:
+def clean_catalog(raw: DataFrame, extra: dict | None = None, text=None) -> DataFrame:
     """Typed, cleaned catalog: one row per distinct raw row with an id and a name.
 
     The keep-filter reads raw columns only, so it runs before the
     deduplication shuffle and rows that would be dropped are never shuffled.
-    Deduplication compares every raw column exactly.  ``extra`` adds numeric
+    Deduplication compares every raw column.  ``text`` names the text columns
+    that the caller needs (all by default); the others stay out of the
+    result and the shuffle.  ``extra`` adds numeric
     columns computed from the raw row before the shuffle (for example a
     value parsed from text), appended after the cleaned columns.
     """
     kept = raw.select(*RAW_COLUMNS).filter(keep_row())
-    return _clean_projection(_distinct_typed(kept, with_copies=False, extra=extra), tuple(extra or ()))
+    return _clean_projection(_distinct_typed(kept, False, extra, text), tuple(extra or ()), text)
 
 
 def distinct_raw_rows(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import catalog as fc
 from ..functions.text import blank_to_null, split_tokens
+from ..session import materialize
 
 FEATURE_COLUMNS = (
     "app_id", "name", "genres", "achievements", "positive_ratings", "negative_ratings",
@@ -88,12 +89,14 @@ def genre_flag_counts(features: DataFrame, col: str = "genres") -> DataFrame:
     entries only, by enumerating each entry's substrings of the lengths
     that vocabulary tags have and joining them to the vocabulary on
     equality.  Rows are first reduced to distinct genre strings with counts,
-    so no step grows with rows times tags and nothing is collected.
+    so no step grows with rows times tags and nothing is collected.  These
+    strings are kept, so the features are computed once.
     """
     rows = features.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("g")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    vocab = tag_vocabulary(features, col).select("tag")
+    rows = materialize(rows)
+    vocab = tag_vocabulary(rows, "g").select("tag")
     lengths = vocab.select(F.length("tag").alias("len")).distinct()
     # Each vocabulary entry paired with every tag length it can hold (an
     # equi-join, so Spark decides on its own whether to broadcast).
@@ -171,7 +174,7 @@ def scaled_price(features: DataFrame) -> DataFrame:
     groups.
     """
     p = F.coalesce(F.col("price"), F.lit(0.0))
-    groups = features.groupBy(p.alias("price")).agg(F.count(F.lit(1)).alias("games"))
+    groups = materialize(features.groupBy(p.alias("price")).agg(F.count(F.lit(1)).alias("games")))
     b = groups.filter(~F.isnan("price")).agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
     lo, hi = (b["lo"], b["hi"]) if b is not None else (None, None)
     if lo is None:

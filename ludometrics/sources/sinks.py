@@ -1,7 +1,7 @@
-"""Sinks: tables, text folders and JSON documents, always replacing earlier output.
+"""Sinks: tables, text folders and JSON documents.
 
-Spark writes each output through a job-level commit, so a rerun after a stop
-replaces the folder instead of appending a second copy.
+Each output goes to a folder that does not exist yet.  An existing one
+raises an error, so that no earlier result or foreign file is ever removed.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Write a table, replacing any earlier output at ``path``."""
-    w = df.write.mode("overwrite").format(fmt)
+    """Write a table to the new folder ``path``."""
+    w = df.write.format(fmt)
     if fmt == "csv":
         w = w.option("header", True).option("escape", '"')
     if partition_by:
@@ -20,14 +20,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     w.save(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_text(lines: DataFrame, path: str, col: str = "line") -> None:
     """Write one text line per row (a folder of part files)."""
-    lines.select(F.col(col).cast("string").alias("value")).write.mode("overwrite").text(path)
+    lines.select(F.col(col).cast("string").alias("value")).write.text(path)
 
 
-def write_json_documents(docs: DataFrame, path: str, col: str = "json") -> None:
-    """Write one JSON object per line from a column of JSON text."""
-    write_text(docs.select(F.col(col).alias("line")), path)
+def write_json_documents(docs: DataFrame, path: str, col: str = "json", by: str | None = None) -> None:
+    """Write one JSON object per line from a column of JSON text.
+
+    With ``by``, the documents of each value of that column lie in a folder
+    of their own, named for it.
+    """
+    if by is None:
+        write_text(docs, path, col)
+    else:
+        lines = docs.select(by, F.col(col).cast("string").alias("value"))
+        lines.hint("rebalance", by).write.partitionBy(by).text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

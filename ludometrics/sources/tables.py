@@ -72,12 +72,12 @@ def normalize_catalog(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a raw catalog export (Parquet, or CSV with a header) by column name."""
     if fmt == "csv":
-        df = read_csv(spark, path)
+        df = read_csv(spark, path, **options)
     else:
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.format(fmt).options(**options).load(path)
     return normalize_catalog(spread(df))
 
 
@@ -91,9 +91,11 @@ def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFram
 
     Quotes are escaped by doubling, as the sinks write them.  Without a
     schema every column is read as text; types are assigned by the cleaning
-    step rather than inferred from a sample.
+    step rather than inferred from a sample.  A large file is read by many
+    tasks; pass ``multiLine=True`` if values hold line breaks, which leaves
+    each file to one task.
     """
-    opts = {"header": True, "escape": '"', "multiLine": True, **options}
+    opts = {"header": True, "escape": '"', **options}
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)

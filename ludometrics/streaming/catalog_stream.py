@@ -70,12 +70,6 @@ def read_catalog_stream(spark: SparkSession, path: str, files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
 
 
-def fingerprint(cols) -> "F.Column":
-    """A hash of all raw values; times count in microseconds, whatever the session's time zone."""
-    values = [F.unix_micros(c).alias(c) if c == "ingested_at" else F.col(c) for c in cols]
-    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
-
-
 def utc_day(col: str) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))
 
@@ -114,7 +108,7 @@ class CatalogStream:
         grouped = (
             rows.groupBy(*raw_cols)
             .agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("fp", fingerprint(raw_cols))
+            .withColumn("fp", cleaning.fingerprint(raw_cols))
             .withColumn("day", utc_day("ingested_at"))
             .withColumn("valid", cleaning.keep_row())
             .persist()

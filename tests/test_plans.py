@@ -6,6 +6,7 @@ import os
 import pytest
 
 from ludometrics.jobs import catalog, exploration, report_files, reports
+from ludometrics.operators.reports import genre_report
 from ludometrics.plans import analysis, publishing
 from ludometrics.sources.tables import read_game_catalog
 
@@ -32,9 +33,11 @@ def test_report_line_scan_is_pruned(spark, data_root):
     assert "PushedFilters: [IsNotNull(name)]" in plan_text(narrow)
 
 
-def test_report_aggregation_is_partial(spark, data_root):
-    plan = plan_text(reports.genre_report(spark, os.path.join(data_root, "sf0.001")))
-    assert plan.count("HashAggregate") >= 2
+def test_report_aggregation_is_partial_and_narrow(spark, data_root):
+    plan = plan_text(genre_report(catalog.load_features(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("HashAggregate") >= 4 and "SortAggregate" not in plan
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "HashAggregate(keys" in line]
+    assert keys and not any("user_tags" in line for line in keys)
 
 
 def test_run_catalog_analysis_writes_every_stage(spark, data_root, scratch):
@@ -54,9 +57,9 @@ def test_run_catalog_analysis_writes_every_stage(spark, data_root, scratch):
         assert spark.table(name).count() > 0
     with open(next(os.path.join(out, "reports", "output1", f) for f in os.listdir(os.path.join(out, "reports", "output1")) if f.startswith("part-"))) as fh:
         assert all("\t" in line for line in fh)
-    # A rerun replaces outputs instead of appending.
-    again = {r["stage"]: r["rows_out"] for r in analysis.run_catalog_analysis(spark, read_game_catalog(spark, data_dir), out).collect()}
-    assert again == counts
+    # A second run into the same folder is refused and leaves the first one's tables whole.
+    with pytest.raises(analysis.StageError):
+        analysis.run_catalog_analysis(spark, read_game_catalog(spark, data_dir), out)
     assert spark.read.parquet(os.path.join(out, "clean_catalog")).count() == counts["clean_catalog"]
 
 
