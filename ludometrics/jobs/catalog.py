@@ -36,6 +36,12 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_flag_columns(spark, data_dir).select(*feat.FEATURE_COLUMNS)
 
 
+def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current listing of every game, written as a table: one row per app id."""
+    kept = read_game_catalog(spark, data_dir).filter(cleaning.keep_row())
+    return written(cleaning.latest_listings(cleaning.type_columns(kept)), new_run_dir(spark, "current-catalog"))
+
+
 def rejected_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows dropped by cleaning, with the reason and the copies dropped; written with all raw columns."""
     q = written(cleaning.rejected_rows(read_game_catalog(spark, data_dir)), new_run_dir(spark, "rejected-rows"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.numeric import round_fixed
+from ..operators import cleaning
+from ..operators import features as feat
 from ..operators import report_text as rt
 from ..operators import reports as rp
 from ..session import materialize, new_run_dir
 from ..sources.sinks import write_text
+from ..sources.tables import read_game_catalog
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import exact_mean as _mean
@@ -32,6 +35,13 @@ def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select("genre", *[round_fixed(m).alias(m) for m in rp.GENRE_REPORT_METRICS]).orderBy("genre")
 
 
+def platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre means for each platform, unrounded."""
+    raw = read_game_catalog(spark, data_dir)
+    clean = cleaning.clean_catalog(raw, extra=feat.owners_midpoint_from_raw(), text=("genres", "platforms"))
+    return rp.platform_report(clean)
+
+
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three correlations with the success score, also written as text lines."""
     values = materialize(rp.correlation_values(load_features(spark, data_dir)))

@@ -163,6 +163,19 @@ def clean_from_distinct(distinct_rows: DataFrame) -> DataFrame:
     return _clean_projection(distinct_rows.filter(keep_row()))
 
 
+def latest_listings(clean: DataFrame) -> DataFrame:
+    """The row of each app id with the latest ``ingested_at``, taken whole.
+
+    Rows that share it are compared by their columns in order, and the
+    larger wins, so the order of the input never matters.  Copies of a row
+    are harmless.  A later export is merged by passing the earlier result
+    together with its cleaned rows.
+    """
+    rest = [c for c in CLEAN_COLUMNS if c not in ("app_id", "ingested_at")]
+    latest = clean.groupBy("app_id").agg(F.max(F.struct("ingested_at", *rest)).alias("row"))
+    return latest.select("app_id", "row.*").select(*CLEAN_COLUMNS)
+
+
 def relisted_apps(clean: DataFrame) -> DataFrame:
     """App ids that keep two or more rows after cleaning.
 

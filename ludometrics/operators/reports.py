@@ -21,6 +21,7 @@ REPORT_GENRES = (
     "Racing", "RPG", "Simulation", "Sports", "Strategy", "Early Access",
     "Violent", "Gore",
 )
+PLATFORMS = ("windows", "mac", "linux")
 # Features the correlation report relates to the success score: label, column.
 CORRELATION_FEATURES = (
     ("Positive Ratings", "positive_ratings"),
@@ -74,17 +75,30 @@ def genre_occurrences(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
     ).filter(F.col("genre").isin(*allowed))
 
 
+GENRE_REPORT_METRICS = ("avg_success", "avg_playtime", "avg_positive_ratings", "avg_price")
+
+
+def _measure_means() -> list:
+    return [exact_mean(c).alias(name) for c, name in zip(GENRE_MEASURES, GENRE_REPORT_METRICS)]
+
+
 def genre_means(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
     """Unrounded means of score, playtime, positive ratings and price per genre."""
-    return genre_occurrences(features, allowed).groupBy("genre").agg(
-        exact_mean("success_metric").alias("avg_success"),
-        exact_mean("average_playtime").alias("avg_playtime"),
-        exact_mean("positive_ratings").alias("avg_positive_ratings"),
-        exact_mean("price").alias("avg_price"),
-    )
+    return genre_occurrences(features, allowed).groupBy("genre").agg(*_measure_means())
 
 
-GENRE_REPORT_METRICS = ("avg_success", "avg_playtime", "avg_positive_ratings", "avg_price")
+def platform_report(clean: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
+    """The unrounded genre means for each platform; a game counts in full under each of its own.
+
+    Needs cleaned rows carrying ``owners_numeric``.
+    """
+    score = fc.success_metric("positive_ratings", "average_playtime", "owners_numeric")
+    kept = clean.withColumn("success_metric", score).filter(all_present(*GENRE_MEASURES, "genres"))
+    platforms = F.array_intersect(fc.genre_tokens("platforms", strip=True), F.array(*map(F.lit, PLATFORMS)))
+    tagged = kept.select(F.explode(platforms).alias("platform"), "genres", *GENRE_MEASURES)
+    tags = F.explode(fc.genre_tokens("genres", strip=True)).alias("genre")
+    rows = tagged.select("platform", tags, *GENRE_MEASURES).filter(F.col("genre").isin(*allowed))
+    return rows.groupBy("platform", "genre").agg(*_measure_means())
 
 
 def genre_report(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
