@@ -176,21 +176,21 @@ def text_function(kernel, fields: str):
     """A column function over whole texts that returns a struct of ``fields``.
 
     ``kernel`` takes ``Texts`` and returns one array per field with an entry
-    for each text.  The function is marked non-deterministic only to keep
+    for each text.  Results leave piece by piece, so neither side holds those
+    of a whole batch.  The function is marked non-deterministic only to keep
     Spark from moving it into filters, where it would run twice.
     """
     schema = T.StructType.fromDDL(fields)
     types = [to_arrow_type(f.dataType) for f in schema]
 
     @F.arrow_udf(schema)
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [[] for _ in types]
-        for piece in pieces(texts):
-            for part, values in zip(parts, kernel(piece), strict=True):
-                part.append(values if isinstance(values, pa.Array) else pa.array(values))
-        columns = [pa.chunked_array(part or [pa.array([], t)]).cast(t).combine_chunks() for part, t in zip(parts, types)]
-        columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
-        return pa.StructArray.from_arrays(columns, names=schema.names)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in pieces(texts):
+                columns = [v if isinstance(v, pa.Array) else pa.array(v) for v in kernel(piece)]
+                yield pa.StructArray.from_arrays([c.cast(t) for c, t in zip(columns, types, strict=True)], names=schema.names)
+            del texts
+            pa.default_memory_pool().release_unused()  # a worker stays for later tasks and would keep it
 
     return run.asNondeterministic()
 
