@@ -16,15 +16,21 @@ micro-batch is handled by ``foreachBatch`` in four steps:
 4. Write per-batch partial aggregates of the three reports (sums and
    counts per tier and genre, co-moments for the correlations).
 
-Every output goes to a ``batch=<id>`` folder that the batch overwrites, and
-lookups read only folders of earlier batches, so a batch replayed after a
-stop rewrites exactly its own output: nothing is lost or counted twice.
+Every attempt at a batch writes to new folders, ``batch=<id>/run=<name>``, and
+is entered in the ``committed`` table when all its outputs are complete.
+Readers take only committed runs, and a batch that has one is not done again.
+So what a stopped attempt left behind is neither read nor removed, and a
+replayed batch is neither lost nor counted twice.
 Report means are formed from the merged partials only when read, and
 rounded only at output.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote, urlparse
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.numeric import as_decimal, round_fixed
 from ..operators import cleaning, features as feat, reports as rp
 from ..session import join
+from ..sources.sinks import write_table
 from ..sources.tables import RAW_TEXT_COLUMNS, normalize_catalog
 
 RAW_SCHEMA = T.StructType(
@@ -40,17 +47,19 @@ RAW_SCHEMA = T.StructType(
 )
 
 
-def _hadoop_is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if nothing was written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and unquote(files[0]).endswith(urlparse(path).path)
 
 
 def read_catalog_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -64,7 +73,7 @@ def read_catalog_stream(spark: SparkSession, path: str, files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _hadoop_is_dir(spark, path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
@@ -88,21 +97,26 @@ class CatalogStream:
 
     # -- batch processing -------------------------------------------------
 
+    def _committed(self) -> DataFrame:
+        """The run that counts for each finished batch: one row per batch."""
+        return _read_if_there(self.spark, self.path("committed"), "batch long, run string")
+
     def _earlier(self, name: str, batch_id: int, schema: str) -> DataFrame:
-        root = self.path(name)
-        if not _exists(self.spark, root):
-            return self.spark.createDataFrame([], schema + ", batch long")
-        reader = self.spark.read.schema(schema + ", batch long").option("basePath", root)
-        return reader.parquet(root).filter(F.col("batch") < batch_id)
-
-    def _write(self, df: DataFrame, name: str, batch_id: int, partition_by=None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(join(self.path(name), f"batch={batch_id}"))
+        rows = _read_if_there(self.spark, self.path(name), schema + ", batch long, run string")
+        runs = self._committed().filter(F.col("batch") < batch_id)
+        return rows.join(F.broadcast(runs), ["batch", "run"], "left_semi")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        if not self._committed().filter(F.col("batch") == batch_id).isEmpty():
+            return
+        run = f"r{uuid.uuid4().hex[:12]}"
+
+        def write(df: DataFrame, name: str, partition_by=None) -> str:
+            folder = join(self.path(name), f"batch={batch_id}", f"run={run}")
+            write_table(df, folder, partition_by=partition_by)
+            return folder
+
         rows = normalize_catalog(batch)
         raw_cols = list(cleaning.RAW_COLUMNS)
         grouped = (
@@ -134,22 +148,24 @@ class CatalogStream:
         rejected = marked.select(*raw_cols, reason.alias("reason"), dropped.cast("bigint").alias("dropped")).filter(
             F.col("dropped") > 0
         )
-        self._write(clean, "clean", batch_id)
-        self._write(rejected, "rejected", batch_id)
+        clean_folder = write(clean, "clean")
+        write(rejected, "rejected")
         # Range partitioning on (day, fp) writes few files per day and still
         # splits a day that holds a large share of the batch across tasks.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         seen_rows = accepted.select("fp", "day").repartitionByRange(parts, "day", "fp")
-        self._write(seen_rows, "seen", batch_id, ["day"])
+        write(seen_rows, "seen", ["day"])
         marked.unpersist()
         grouped.unpersist()
 
-        features = feat.engineer_features(spark.read.parquet(join(self.path("clean"), f"batch={batch_id}")))
+        features = feat.engineer_features(spark.read.parquet(clean_folder))
         features = features.persist()
-        self._write(tier_partials(features), "tier_partial", batch_id)
-        self._write(genre_partials(features), "genre_partial", batch_id)
-        self._write(correlation_partials(features), "corr_partial", batch_id)
+        write(tier_partials(features), "tier_partial")
+        write(genre_partials(features), "genre_partial")
+        write(correlation_partials(features), "corr_partial")
         features.unpersist()
+        done = spark.createDataFrame([(batch_id, run)], "batch long, run string").coalesce(1)
+        done.write.mode("append").parquet(self.path("committed"))
 
     # -- running ----------------------------------------------------------
 
@@ -172,7 +188,8 @@ class CatalogStream:
     # -- reading results --------------------------------------------------
 
     def _all(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("batch")
+        rows = self.spark.read.parquet(self.path(name))
+        return rows.join(F.broadcast(self._committed()), ["batch", "run"], "left_semi").drop("batch", "run")
 
     def clean_table(self) -> DataFrame:
         return self._all("clean").select(*cleaning.CLEAN_COLUMNS)

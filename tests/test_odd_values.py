@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from ludometrics.functions.numeric import exact_mean
 from ludometrics.functions.text import parse_float, parse_whole
+from ludometrics.operators.cleaning import fingerprint
 from ludometrics.operators.collections import parse_documents
 from ludometrics.operators.features import scaled_price
-from ludometrics.streaming.catalog_stream import CatalogStream, fingerprint, merged_correlations, utc_day
+from ludometrics.streaming.catalog_stream import CatalogStream, merged_correlations, utc_day
 
 
 def test_mean_of_very_large_and_very_small_values(spark):

@@ -1,6 +1,8 @@
 """The incremental catalog stream equals the batch jobs, across restarts and replays."""
 
 import os
+import pathlib
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +55,13 @@ def test_stream_matches_batch_after_restart_and_replay(spark, landing, tmp_path)
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
+    before = {f: f.stat().st_mtime_ns for f in pathlib.Path(out).rglob("part-*.parquet")}
     stream.run_until_caught_up()
+    assert {f: f.stat().st_mtime_ns for f in before} == before
+
+    # An attempt that stopped before its end left rows that must not be read.
+    last_run = next(pathlib.Path(out, "clean", f"batch={last}").iterdir())
+    shutil.copytree(last_run, last_run.with_name("run=stopped"))
 
     raw = spark.read.parquet(str(src))
     _assert_rows_equal(stream.clean_table(), cleaning.clean_catalog(raw))
