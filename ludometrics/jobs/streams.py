@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 from ..streaming.catalog_stream import CatalogStream
+from ..streaming.lateness import late_rows
 
 
 def _run(spark: SparkSession, data_dir: str) -> CatalogStream:
@@ -30,3 +31,22 @@ def price_tier_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).correlation_report()
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest day, the rows that landed before rows that earlier batches took up."""
+    return late_rows(read_table(spark, data_dir, "ingest_log"))
+
+
+# Equivalent SQL (DuckDB dialect) stating what the job above returns.
+LATE_ROWS_REPORT_SQL = """
+WITH batches AS (SELECT batch_no, max(ingested_at) AS latest FROM ingest_log GROUP BY batch_no),
+d AS (
+  SELECT epoch_us(l.ingested_at) AS landed,
+         (SELECT max(epoch_us(b.latest)) FROM batches b WHERE b.batch_no < l.batch_no) AS reached
+  FROM ingest_log l
+)
+SELECT DATE '1970-01-01' + CAST(landed // 86400000000 AS INTEGER) AS day, count(*) AS row_count,
+       count(*) FILTER (landed < reached) AS late_rows,
+       max(reached - landed) FILTER (landed < reached) / 1e6 AS max_delay_seconds
+FROM d GROUP BY day"""

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("game_catalog", "report_lines", "result_docs")
+TABLES = ("game_catalog", "report_lines", "result_docs", "ingest_log")
 
 
 def data_root() -> str:
