@@ -169,6 +169,18 @@ def test_language_model_root_is_add_one(spark):
     assert all(r.score > r.base_score for r in held_out)  # the repeated sentence is better known to longer contexts
 
 
+def test_language_model_keeps_contexts_that_are_rare_in_the_corpus(spark):
+    phrase = "violet otters juggle seven lanterns"
+    rows = [(i, sentence(i, 200) + (f" {phrase}" if i % 10 == 0 else ""), "a") for i in range(100)] + [(101, phrase, "a")]
+    docs = frame(spark, rows)
+    joined, broadcast = (
+        {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") <= 100, min_share=share).collect()} for share in (0.01, 1e-6)
+    )
+    assert joined == pytest.approx(broadcast)
+    base = score_documents(docs, F.col("doc_id") <= 100, min_share=0.01).where("doc_id = 101").first().base_score
+    assert joined[101] > base + 8  # each word but the first follows from the one before
+
+
 def test_repeated_passages(spark):
     passage = sentence(70, 70).split()
     fuzzy = passage.copy()
