@@ -208,6 +208,11 @@ def test_chains_ascend_in_both_documents():
     assert chain_matches([], []) == []
 
 
+def test_a_long_chain_leaves_later_seeds_together():
+    places = [*range(0, 110, 10), 200, 240]
+    assert sorted(chain_matches(places, places)) == [(0, 100, 0, 100), (200, 240, 200, 240)]
+
+
 @pytest.mark.parametrize("work", [
     near_duplicates, remove_near_duplicates, quality_rules, mix_sources, mixed_texts, repeated_passages, remove_repeated_passages,
     lambda docs: benchmark_overlap(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
