@@ -208,6 +208,16 @@ def test_chains_ascend_in_both_documents():
     assert chain_matches([], []) == []
 
 
+def test_edited_passages_are_found(spark):
+    rows = []
+    for i in range(60):
+        words = sentence(i, 60).split()
+        edited = [f"other{k}" if k in (12, 24, 36, 48) else w for k, w in enumerate(words)]
+        rows += [(i, " ".join([sentence(1000 + i, 40), *words]), "a"), (100 + i, " ".join([*edited, sentence(2000 + i, 40)]), "a")]
+    found = {r.doc_id: r.first_doc_id for r in repeated_passages(frame(spark, rows)).collect()}
+    assert found == {100 + i: i for i in range(60)}
+
+
 def test_a_long_chain_leaves_later_seeds_together():
     places = [*range(0, 110, 10), 200, 240]
     assert sorted(chain_matches(places, places)) == [(0, 100, 0, 100), (200, 240, 200, 240)]
