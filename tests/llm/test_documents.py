@@ -218,6 +218,16 @@ def test_edited_passages_are_found(spark):
     assert found == {100 + i: i for i in range(60)}
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    rows = []
+    for i in range(60):
+        p, q = sentence(i, 40), sentence(1000 + i, 40)
+        texts = (p, q, f"{p} {q}", f"{p} {q}")
+        rows += [(100 * k + i, f"{sentence(10_000 * (k + 1) + i, 30)} {text}", "a") for k, text in enumerate(texts)]
+    found = {r.doc_id: (r.first_doc_id, r.start_word, r.end_word) for r in repeated_passages(frame(spark, rows)).collect()}
+    assert found == {300 + i: (200 + i, 30, 110) for i in range(60)}
+
+
 def test_a_long_chain_leaves_later_seeds_together():
     places = [*range(0, 110, 10), 200, 240]
     assert sorted(chain_matches(places, places)) == [(0, 100, 0, 100), (200, 240, 200, 240)]
