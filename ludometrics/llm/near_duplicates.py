@@ -189,7 +189,7 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), describe(text).alias("s"))
     rows = rows.select("doc_id", "text_key", "s.*").checkpoint()
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    classes = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.max("n_shingles").alias("n"))
+    classes = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
 
     buckets = rows.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -240,8 +240,8 @@ def near_duplicates(
         low, high = high, high * 8
 
     classes = classes.join(roots.withColumnRenamed("vertex", "set_key"), "set_key", "left")
-    classes = classes.select("set_key", F.coalesce("root", "set_key").alias("root"), "first.doc_id")
-    smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    classes = classes.select("set_key", F.coalesce("root", "set_key").alias("root"), "least_id")
+    smallest = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
     classes = classes.join(smallest, "root").select("set_key", "component_id")
     result = rows.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
     return result.join(classes, "set_key", "left").select(

@@ -62,6 +62,13 @@ def test_one_near_duplicate_stays(spark):
     assert ids == [0, 0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_equal_texts_with_and_without_id_are_one_group(spark):
+    text = sentence(1)
+    docs = frame(spark, [(None, text, "a"), (3, text, "a"), (2, text, "a")])
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {2}
+    assert [r.doc_id for r in remove_near_duplicates(docs).collect()] == [2]
+
+
 def test_quality_counts_match_plain_python(spark):
     rows = odd_rows()
     found = {r.text: r for r in quality_rules(frame(spark, rows)).collect()}
