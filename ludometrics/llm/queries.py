@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, html_text, language_model, mixing, near_duplicates, quality, repeated_passages, token_counts, toxicity
+from . import (
+    decontamination,
+    html_text,
+    language_model,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    resampling,
+    token_counts,
+    toxicity,
+    vector_clusters,
+)
 from .textarrays import when_small
 
 
@@ -91,3 +105,36 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document under the unigram vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.with_token_counts(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of each document for the benchmark texts, and the ranks of the tenth that is drawn."""
+    model, scored = resampling.fit_resampler(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return resampling.ranked_draw(model, scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of what strict patterns find, and all spans."""
+    found, _ = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(spans: F.Column) -> F.Column:
+        names = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, its squared distance to the centroid, and the sums of these distances."""
+    assigned, centroids = vector_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    assigned = assigned.checkpoint()
+    sums = {row.cluster: row.inertia for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(number, sums.get(number, 0), sum(sums.values()), digest) for number, digest in enumerate(digests)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
