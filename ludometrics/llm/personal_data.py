@@ -51,7 +51,8 @@ CUES = {
 }
 OTHER_CUES = r"\b(token|version|isbn|issn|order|invoice|id|sha|hash|serial|rechnung|facture|factura)\b"
 
-FORMAT_MISSES = 0.02  # share of true values that fail the format check, such as mistyped card numbers
+# Shares of true values and of chance ones that pass the format check; one in ten numbers has a card's check digit.
+FORMAT_PASSES = (0.98, 0.1)
 _BUCKETS = 1_024  # of features, for each kind
 _BLOCK = 256
 _CONTEXT = 40
@@ -180,9 +181,9 @@ def estimate_labels(counts: Iterable[tuple[str, int]], rounds: int = 100) -> dic
 
     ``counts`` maps vote patterns, led by the digit of their kind, to how often
     they occur.  Labelers are taken as independent given the truth; each has
-    its own rates of every vote.  Only how often true values fail the format
-    check is given, which tells the two classes apart even if few labelers
-    have an opinion.  The start is the share of yes votes.
+    its own rates of every vote.  Only the rates of the format check are given,
+    which tells the two classes apart even if few labelers have an opinion.
+    The start is the share of yes votes.
     """
     counts = sorted(counts)
     truth = {votes: (votes.count("y") + 0.5) / (votes.count("y") + votes.count("n") + 1) for votes, _ in counts}
@@ -196,10 +197,11 @@ def estimate_labels(counts: Iterable[tuple[str, int]], rounds: int = 100) -> dic
         for votes, _ in counts:
             odds = math.log(mass[votes[0], 1] / mass[votes[0], 0])
             for labeler, vote in enumerate(votes[1:]):
-                yes = mass[votes[0], 1, labeler, vote] / (mass[votes[0], 1] + 2)
                 if labeler == 0:
-                    yes = 1 - FORMAT_MISSES if vote == "y" else FORMAT_MISSES
-                odds += math.log(yes / (mass[votes[0], 0, labeler, vote] / (mass[votes[0], 0] + 2)))
+                    yes, no = (rate if vote == "y" else 1 - rate for rate in FORMAT_PASSES)
+                else:
+                    yes, no = (mass[votes[0], label, labeler, vote] / (mass[votes[0], label] + 2) for label in (1, 0))
+                odds += math.log(yes / no)
             truth[votes] = 1 / (1 + math.exp(-max(min(odds, 500), -500)))
     return truth
 
