@@ -14,11 +14,13 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     """Population Pearson correlation as one aggregate expression.
 
     Uses Spark's numerically stable co-moments.  Null when there are no rows
-    or either side has zero variance; NaN when any value is NaN or infinite.
+    or either side has zero variance; NaN when any value is NaN or infinite,
+    even if the other side has zero variance.
     """
     x, y = _c(x), _c(y)
     sx, sy = F.stddev_pop(x), F.stddev_pop(y)
-    return F.when((sx != 0) & (sy != 0), F.try_divide(F.covar_pop(x, y), sx * sy))
+    broken = F.isnan(sx) | F.isnan(sy)
+    return F.when(broken, F.lit(float("nan"))).when((sx != 0) & (sy != 0), F.try_divide(F.covar_pop(x, y), sx * sy))
 
 
 def is_finite(col: Column | str) -> Column:
@@ -79,3 +81,23 @@ def exact_mean(col: Column | str) -> Column:
     d = as_decimal(c)
     exact = F.try_sum(d).cast("double") / F.count(c)
     return F.when(F.count(d) < F.count(c), F.avg(c)).otherwise(F.coalesce(exact, F.avg(c)))
+
+
+def mean_parts(col: str, tag: str) -> list:
+    """Mergeable parts of a report mean: exact decimal sum, double sum, count, count without exact decimal."""
+    c = F.col(col)
+    d = as_decimal(c)
+    return [
+        F.try_sum(d).alias(f"dec_{tag}"),
+        F.sum(c).alias(f"dbl_{tag}"),
+        F.count(c).alias(f"n_{tag}"),
+        (F.count(c) - F.when(F.try_sum(d).isNotNull(), F.count(d)).otherwise(0)).alias(f"bad_{tag}"),
+    ]
+
+
+def merged_mean(tag: str):
+    """Mean from summed parts; equals :func:`exact_mean` over all rows at once, null without values."""
+    n = F.nullif(F.sum(f"n_{tag}"), F.lit(0))
+    return F.when(F.sum(f"bad_{tag}") > 0, F.sum(f"dbl_{tag}") / n).otherwise(
+        F.coalesce(F.try_sum(f"dec_{tag}").cast("double"), F.sum(f"dbl_{tag}")) / n
+    )

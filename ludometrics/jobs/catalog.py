@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, exploration, features as feat
-from ..session import materialize, new_run_dir
-from ..sources.sinks import written
-from ..sources.tables import read_game_catalog
+from ..session import materialize
+from ..sources.sinks import write_table
+from ..sources.tables import read_catalog, read_game_catalog
+from ..sources.versions import current_version, new_version, replaced
 from .sqltext import CATALOG_WITH as _W
+from .sqltext import CURRENT_WITH as _CURRENT
+from .sqltext import blank_null as _blank_null
+from .sqltext import py_float as _float
 from .sqltext import whole as _whole
 
 
@@ -23,9 +28,15 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.engineer_features(clean)
 
 
+def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current listing of every game, from one scan of the raw export."""
+    kept = read_game_catalog(spark, data_dir).filter(cleaning.keep_row())
+    return cleaning.latest_listings(cleaning.type_columns(kept))
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned catalog, written as a table: one row per distinct raw row with an id and a name."""
-    return written(load_clean(spark, data_dir), new_run_dir(spark, "clean-catalog"))
+    return replaced(load_clean(spark, data_dir), "clean-catalog")
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +49,50 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current listing of every game, written as a table: one row per app id."""
+    return replaced(load_current(spark, data_dir), "current-catalog")
+
+
+def merge_export(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Bring the written current catalog up to date with a later export.
+
+    The result is that of a run over all exports together, in whatever order
+    they come.
+    """
+    rows = cleaning.type_columns(raw.filter(cleaning.keep_row()))
+    folder = current_version(spark, "current-catalog")
+    if folder:
+        rows = rows.unionByName(spark.read.parquet(folder))
+    return replaced(cleaning.latest_listings(rows), "current-catalog")
+
+
+def import_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Clean a catalog export of CSV files and write the cleaned table as CSV.
+
+    Columns are found by header name, in any order.  An empty field is null,
+    quoted or not.
+    """
+    raw = read_catalog(spark, path, "csv")
+    raw = raw.select(*[F.nullif(c, F.lit("")).alias(c) if c in cleaning.RAW_TEXT_COLUMNS else c for c in raw.columns])
+    clean = materialize(cleaning.clean_catalog(raw))
+    with new_version(spark, "imported-catalog") as folder:
+        write_table(clean, folder, "csv")
+    return clean
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each game's listing with the time it was valid, written as a table."""
     kept = read_game_catalog(spark, data_dir).filter(cleaning.keep_row())
-    return written(cleaning.latest_listings(cleaning.type_columns(kept)), new_run_dir(spark, "current-catalog"))
+    return replaced(cleaning.listing_versions(cleaning.type_columns(kept)), "listing-history")
+
+
+def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, padding, distinct values and values that cleaning would lose, per column of the raw export."""
+    return cleaning.profile(read_game_catalog(spark, data_dir))
 
 
 def rejected_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows dropped by cleaning, with the reason and the copies dropped; written with all raw columns."""
-    q = written(cleaning.rejected_rows(read_game_catalog(spark, data_dir)), new_run_dir(spark, "rejected-rows"))
+    q = replaced(cleaning.rejected_rows(read_game_catalog(spark, data_dir)), "rejected-rows")
     return q.select("appid", "name", "ingested_at", "reason", "dropped")
 
 
@@ -90,7 +138,7 @@ def genre_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with one 0/1 indicator column per genre tag, written as a table."""
     flagged = feat.with_genre_flags(materialize(load_features(spark, data_dir)))
-    return written(flagged, new_run_dir(spark, "features"))
+    return replaced(flagged, "features")
 
 
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return.
@@ -143,3 +191,26 @@ SELECT v.tag, 'is_' || replace(v.tag, ' ', '_') AS flag_name,
        CAST(count(f.genres) AS BIGINT) AS rows_flagged
 FROM vocab v LEFT JOIN features f ON f.genres IS NOT NULL AND contains(f.genres, v.tag)
 GROUP BY v.tag"""
+_COLUMNS = ", ".join(cleaning.CLEAN_COLUMNS)
+CURRENT_CATALOG_SQL = _CURRENT + f"SELECT {_COLUMNS} FROM listed"
+_LISTED = ", ".join(c for c in cleaning.CLEAN_COLUMNS if c not in ("app_id", "ingested_at"))
+LISTING_HISTORY_SQL = _CURRENT + f""", compared AS (
+  SELECT *, row({_LISTED}) IS DISTINCT FROM lag(row({_LISTED})) OVER (PARTITION BY app_id ORDER BY ingested_at)
+            OR row_number() OVER (PARTITION BY app_id ORDER BY ingested_at) = 1 AS is_start
+  FROM per_time
+)
+SELECT app_id, row_number() OVER by_time AS version, ingested_at AS valid_from,
+       lead(ingested_at) OVER by_time AS valid_to, {_LISTED}
+FROM compared WHERE is_start WINDOW by_time AS (PARTITION BY app_id ORDER BY ingested_at)"""
+
+
+def _profile_sql(c: str) -> str:
+    read = _whole(c) if c in ("appid", "achievements") else _float(c) if c in cleaning.MEASURES else "1"
+    blank = f"{_blank_null(c)} IS NULL"
+    return f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS nulls,
+       count(*) FILTER ({c} IS NOT NULL AND {blank}) AS blanks, count(*) FILTER ({_blank_null(c)} <> {c}) AS padded,
+       count(DISTINCT {c}) AS distinct_values, count(*) FILTER (NOT {blank} AND {read} IS NULL) AS lost_values
+FROM game_catalog"""
+
+
+CATALOG_PROFILE_SQL = " UNION ALL ".join(map(_profile_sql, cleaning.RAW_TEXT_COLUMNS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import exploration as ex
+from ..operators import factors
 from ..session import materialize
 from ..operators import cleaning
 from ..operators import features as feat
@@ -15,6 +16,11 @@ from .sqltext import exact_mean as _mean
 from .sqltext import pearson as _pearson
 
 
+def success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly and how surely each numeric feature goes with success."""
+    return factors.success_factors(load_features(spark, data_dir))
+
+
 def top_genres_by_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.top_genres_by_success(load_features(spark, data_dir))
 
@@ -101,3 +107,17 @@ SELECT CASE WHEN regexp_matches(release_date, '^\\d{4}-\\d{2}-\\d{2}$') THEN CAS
             THEN CAST(right(release_date, 4) AS INTEGER) END AS release_year,
        CAST(count(*) AS BIGINT) AS games, avg(success_metric) AS avg_success
 FROM scored GROUP BY 1"""
+_FACTOR_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x, success_metric AS y FROM features" for c in factors.FACTORS
+)
+_RANKS = "rank() OVER (PARTITION BY feature ORDER BY {0}) + (count(*) OVER (PARTITION BY feature, {0}) - 1) / 2"
+SUCCESS_FACTORS_SQL = _W + f""", points AS (SELECT * FROM ({_FACTOR_ROWS}) p WHERE isfinite(x) AND isfinite(y)),
+ranked AS (SELECT *, {_RANKS.format('x')} AS rx, {_RANKS.format('y')} AS ry FROM points),
+r AS (
+  SELECT feature, count(*) AS pairs, {_pearson('x', 'y')} AS r, {_pearson('rx', 'ry')} AS ranks,
+         1.959964 / sqrt(greatest(count(*) - 3, 1)) AS width
+  FROM ranked GROUP BY feature
+)
+SELECT feature, pairs, r AS correlation, tanh(atanh(r) - width) AS low, tanh(atanh(r) + width) AS high,
+       abs(atanh(r)) > width AS significant, ranks AS rank_correlation
+FROM r"""

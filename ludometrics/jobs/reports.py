@@ -9,9 +9,10 @@ from ..operators import cleaning
 from ..operators import features as feat
 from ..operators import report_text as rt
 from ..operators import reports as rp
-from ..session import materialize, new_run_dir
+from ..session import materialize
 from ..sources.sinks import write_text
 from ..sources.tables import read_game_catalog
+from ..sources.versions import new_version
 from .catalog import load_features
 from .sqltext import CATALOG_WITH as _W
 from .sqltext import exact_mean as _mean
@@ -24,14 +25,16 @@ from .sqltext import strip as _strip
 def price_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean success score per price tier, also written as text lines."""
     means = materialize(rp.tier_means(load_features(spark, data_dir)))
-    write_text(rt.tier_lines(means).coalesce(1), new_run_dir(spark, "tier-report"))
+    with new_version(spark, "tier-report") as folder:
+        write_text(rt.tier_lines(means).coalesce(1), folder)
     return means.select("price_tier", round_fixed("avg_success").alias("avg_success")).orderBy("price_tier")
 
 
 def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four means per genre, also written as text lines."""
     means = materialize(rp.genre_means(load_features(spark, data_dir)))
-    write_text(rt.genre_lines(means).coalesce(1), new_run_dir(spark, "genre-report"))
+    with new_version(spark, "genre-report") as folder:
+        write_text(rt.genre_lines(means).coalesce(1), folder)
     return means.select("genre", *[round_fixed(m).alias(m) for m in rp.GENRE_REPORT_METRICS]).orderBy("genre")
 
 
@@ -45,7 +48,8 @@ def platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three correlations with the success score, also written as text lines."""
     values = materialize(rp.correlation_values(load_features(spark, data_dir)))
-    write_text(rt.correlation_lines(values).coalesce(1), new_run_dir(spark, "correlation-report"))
+    with new_version(spark, "correlation-report") as folder:
+        write_text(rt.correlation_lines(values).coalesce(1), folder)
     return values.select("feature", round_fixed("correlation").alias("correlation"))
 
 

@@ -82,6 +82,36 @@ scored AS (
 
 CATALOG_WITH = "WITH " + CLEAN_CTE.strip() + ",\n" + FEATURES_CTE.strip() + ",\n" + SCORED_CTE.strip() + "\n"
 
+# The order in which rows of one app and time are preferred: larger values first, column by column.
+_PREFERRED = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "name", "release_date", "developer", "publisher", "platforms", "required_age", "categories", "genres", "user_tags",
+        "achievements", "positive_ratings", "negative_ratings", "average_playtime", "median_playtime", "owners", "price",
+    )
+)
+PER_TIME_CTE = f"""
+per_time AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT *, row_number() OVER (PARTITION BY app_id, ingested_at ORDER BY {_PREFERRED}) AS place FROM clean
+  ) p WHERE place = 1
+)"""
+CURRENT_CTE = """
+listed AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY ingested_at DESC) AS place FROM per_time
+  ) p WHERE place = 1
+)"""
+CURRENT_WITH = CATALOG_WITH + ", " + PER_TIME_CTE.strip() + ", " + CURRENT_CTE.strip() + "\n"
+
+
+def tag_set(*columns: str) -> str:
+    """Distinct stripped tags of ';'-joined columns in byte order."""
+    joined = f"concat_ws(';', {', '.join(columns)})"
+    stripped = f"list_transform(string_split({joined}, ';'), lambda t: {strip('t')})"
+    return f"list_sort(list_distinct(list_filter({stripped}, lambda t: t NOT IN ('', '0'))))"
+
+
 REPORT_GENRES_SQL = (
     "('Action', 'Adventure', 'Casual', 'Indie', 'Massively Multiplayer', 'Racing', 'RPG', "
     "'Simulation', 'Sports', 'Strategy', 'Early Access', 'Violent', 'Gore')"
@@ -97,9 +127,11 @@ def round2(expr: str) -> str:
 
 
 def pearson(x: str, y: str) -> str:
+    fx, fy = (f"CASE WHEN isfinite({c}) THEN {c} END" for c in (x, y))
     return (
-        f"(CASE WHEN stddev_pop({x}) <> 0 AND stddev_pop({y}) <> 0 "
-        f"THEN covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})) END)"
+        f"(CASE WHEN count(*) FILTER (WHERE NOT isfinite({x}) OR NOT isfinite({y})) > 0 THEN 'NaN'::DOUBLE "
+        f"WHEN stddev_pop({fx}) <> 0 AND stddev_pop({fy}) <> 0 "
+        f"THEN covar_pop({fx}, {fy}) / (stddev_pop({fx}) * stddev_pop({fy})) END)"
     )
 
 

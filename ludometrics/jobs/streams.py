@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_run_dir
+from ..session import checkpoint_root, join
 from ..sources.tables import read_table, table_path
 from ..streaming.catalog_stream import CatalogStream
 from ..streaming.lateness import late_rows
 
 
-def _run(spark: SparkSession, data_dir: str) -> CatalogStream:
-    stream = CatalogStream(spark, table_path(data_dir, "game_catalog"), new_run_dir(spark, "catalog-stream"))
+def _run(spark: SparkSession, data_dir: str, job: str) -> CatalogStream:
+    """Take up what has landed since the job's last run on this folder; a run after a stop resumes."""
+    source = table_path(data_dir, "game_catalog")
+    state = join(checkpoint_root(spark), "ludometrics", "streams", f"{job}-{sha1(source.encode()).hexdigest()[:16]}")
+    stream = CatalogStream(spark, source, state)
     stream.run_until_caught_up()
     return stream
 
 
 def clean_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog built incrementally; equals the batch cleaning."""
-    return _run(spark, data_dir).clean_table()
+    return _run(spark, data_dir, "clean-catalog").clean_table()
 
 
 def genre_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).genre_report()
+    return _run(spark, data_dir, "genre-report").genre_report()
 
 
 def price_tier_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).tier_report()
+    return _run(spark, data_dir, "tier-report").tier_report()
 
 
 def correlation_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).correlation_report()
+    return _run(spark, data_dir, "correlation-report").correlation_report()
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ to the raw row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, parse_float, parse_whole
@@ -176,6 +176,67 @@ def latest_listings(clean: DataFrame) -> DataFrame:
     return latest.select("app_id", "row.*").select(*CLEAN_COLUMNS)
 
 
+def listing_versions(typed: DataFrame) -> DataFrame:
+    """Each app's listing over time: one row per run of equal rows, with the time it was valid.
+
+    Rows of an app with the same ``ingested_at`` count as the one that
+    :func:`latest_listings` prefers.  Rows are compared whole, so null equals
+    null and NaN equals NaN, and values that return later start a new
+    version.  Copies of a row are harmless.
+    """
+    rest = [c for c in CLEAN_COLUMNS if c not in ("app_id", "ingested_at")]
+    rows = typed.groupBy("app_id", "ingested_at").agg(F.max(F.struct(*rest)).alias("row"))
+    by_time = Window.partitionBy("app_id").orderBy("ingested_at")
+    starts = rows.withColumn("is_start", ~F.col("row").eqNullSafe(F.lag("row").over(by_time))).where("is_start")
+    return starts.select(
+        "app_id",
+        F.row_number().over(by_time).cast("bigint").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(by_time).alias("valid_to"),
+        "row.*",
+    )
+
+
+def profile(raw: DataFrame) -> DataFrame:
+    """Per text column of a raw export: gaps, padding, exact distinct values, and values that cleaning loses.
+
+    One scan turns each value into a column number, a 128-bit hash and what
+    is wrong with it; these are counted before the shuffle, and no text is
+    shuffled.
+    """
+    parsers = {"appid": app_id, **{c: lambda c: parse_whole(c, underscores=False) for c in WHOLE_MEASURES}}
+    parsers.update({c: lambda c: parse_float(c, underscores=False) for c in MEASURES})
+
+    def value(number: int, c: str) -> Column:
+        stripped = blank_to_null(c)
+        lost = stripped.isNotNull() & parsers[c](c).isNull() if c in parsers else F.lit(False)
+        return F.struct(
+            F.lit(number).alias("number"),
+            F.when(F.col(c).isNotNull(), F.struct(F.xxhash64(c), F.xxhash64(F.lit(1), c))).alias("hash"),
+            stripped.isNull().alias("blank"),
+            (stripped != F.col(c)).alias("padded"),
+            lost.alias("lost"),
+        )
+
+    values = raw.select(F.inline(F.array(*[value(i, c) for i, c in enumerate(RAW_TEXT_COLUMNS)])))
+    distinct = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")))
+
+    known = F.col("hash").isNotNull()
+    counts = distinct.groupBy("number").agg(
+        F.sum("n").alias("row_count"),
+        rows(~known).alias("nulls"),
+        rows(known & F.col("blank")).alias("blanks"),
+        rows(F.col("padded")).alias("padded"),
+        F.count_if(known).alias("distinct_values"),
+        rows(F.col("lost")).alias("lost_values"),
+    )
+    names = raw.sparkSession.createDataFrame(list(enumerate(RAW_TEXT_COLUMNS)), "number int, column_name string")
+    return F.broadcast(names).join(counts, "number", "left").na.fill(0).drop("number")
+
+
 def relisted_apps(clean: DataFrame) -> DataFrame:
     """App ids that keep two or more rows after cleaning.
 

@@ -15,17 +15,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     w = df.write.format(fmt)
     if fmt == "csv":
         w = w.option("header", True).option("escape", '"')
+        w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet and read it back."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_text(lines: DataFrame, path: str, col: str = "line") -> None:
     """Write one text line per row (a folder of part files)."""
     lines.select(F.col(col).cast("string").alias("value")).write.text(path)

@@ -28,6 +28,8 @@ rounded only at output.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numeric import as_decimal, round_fixed
+from ..functions.numeric import is_finite, mean_parts, merged_mean, round_fixed
 from ..operators import cleaning, features as feat, reports as rp
 from ..session import join
 from ..sources.sinks import write_table
@@ -200,48 +202,28 @@ class CatalogStream:
         return self._all("rejected").groupBy(*raw_cols, "reason").agg(F.sum("dropped").cast("bigint").alias("dropped"))
 
     def tier_report(self) -> DataFrame:
-        merged = self._all("tier_partial").groupBy("price_tier").agg(_merged_mean("s").alias("avg_success"))
+        merged = self._all("tier_partial").groupBy("price_tier").agg(merged_mean("s").alias("avg_success"))
         return merged.select("price_tier", round_fixed("avg_success").alias("avg_success")).orderBy("price_tier")
 
     def genre_report(self) -> DataFrame:
         p = self._all("genre_partial")
-        merged = p.groupBy("genre").agg(*[_merged_mean(m).alias(m) for m in rp.GENRE_REPORT_METRICS])
+        merged = p.groupBy("genre").agg(*[merged_mean(m).alias(m) for m in rp.GENRE_REPORT_METRICS])
         return merged.select("genre", *[round_fixed(m).alias(m) for m in rp.GENRE_REPORT_METRICS]).orderBy("genre")
 
     def correlation_report(self) -> DataFrame:
         return merged_correlations(self._all("corr_partial"))
 
 
-def _mean_parts(col: str, tag: str) -> list:
-    """Mergeable parts of a report mean: exact decimal sum, double sum, count, count without exact decimal."""
-    c = F.col(col)
-    d = as_decimal(c)
-    return [
-        F.try_sum(d).alias(f"dec_{tag}"),
-        F.sum(c).alias(f"dbl_{tag}"),
-        F.count(c).alias(f"n_{tag}"),
-        (F.count(c) - F.when(F.try_sum(d).isNotNull(), F.count(d)).otherwise(0)).alias(f"bad_{tag}"),
-    ]
-
-
-def _merged_mean(tag: str):
-    """Mean from summed parts; equals :func:`exact_mean` over all rows at once."""
-    n = F.sum(f"n_{tag}")
-    return F.when(F.sum(f"bad_{tag}") > 0, F.sum(f"dbl_{tag}") / n).otherwise(
-        F.coalesce(F.try_sum(f"dec_{tag}").cast("double"), F.sum(f"dbl_{tag}")) / n
-    )
-
-
 def tier_partials(features: DataFrame) -> DataFrame:
     """Per tier, the mergeable mean parts of the rows the tier report keeps."""
     kept = rp.tier_means_input(features)
-    return kept.groupBy("price_tier").agg(*_mean_parts("success_metric", "s"))
+    return kept.groupBy("price_tier").agg(*mean_parts("success_metric", "s"))
 
 
 def genre_partials(features: DataFrame) -> DataFrame:
     occ = rp.genre_occurrences(features)
     src = dict(zip(rp.GENRE_REPORT_METRICS, rp.GENRE_MEASURES))
-    return occ.groupBy("genre").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in _mean_parts(src[m], m)])
+    return occ.groupBy("genre").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in mean_parts(src[m], m)])
 
 
 def correlation_partials(features: DataFrame) -> DataFrame:
@@ -283,9 +265,11 @@ def merged_correlations(partials: DataFrame) -> DataFrame:
         ).alias("total_cxy"),
         # Merged means leave a rounding residue, so equal values are told by their bounds.
         ((F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))).alias("varied"),
+        # NaN is above all numbers, so the bounds show every value that is not finite.
+        F.bool_and(reduce(and_, [is_finite(c) for c in ("min_x", "max_x", "min_y", "max_y")])).alias("finite"),
     )
     m2x, m2y, cxy = F.col("total_m2x"), F.col("total_m2y"), F.col("total_cxy")
-    corr = F.when(F.col("varied") & (m2x != 0) & (m2y != 0), F.try_divide(cxy, F.sqrt(m2x * m2y)))
+    corr = F.when(~F.col("finite"), F.lit(float("nan"))).when(F.col("varied") & (m2x != 0) & (m2y != 0), F.try_divide(cxy, F.sqrt(m2x * m2y)))
     labels = spark.createDataFrame([(label, i) for i, (label, _) in enumerate(rp.CORRELATION_FEATURES)], "feature string, i int")
     return (
         labels.join(merged, "feature", "left")
