@@ -46,7 +46,7 @@ def success_factors(features: DataFrame, factors=FACTORS, target: str = "success
     A row counts for a feature if both values are finite.  With fewer than
     four such rows or a constant column only their number is given.
     """
-    both = features.select(*[F.col(c).cast("double").alias(c) for c in (*factors, target)])
+    both = features.select(*[F.col(c).cast("double").alias(c) for c in dict.fromkeys((*factors, target))])
     points = both.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("x"), F.col(target).alias("y")) for c in factors])))
     points = points.where(is_finite("x") & is_finite("y"))
     pairs = materialize(points.groupBy("feature", "x", "y").agg(F.count("*").alias("n")))
