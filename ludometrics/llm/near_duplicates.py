@@ -26,7 +26,7 @@ from .textarrays import (
 
 BINS = 128
 ROWS = 4  # bins per band: a pair of similarity 0.75 misses all 32 bands once in 190,000 times
-PROFILE_BITS = 512
+PROFILE_BITS = 2_048
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -78,7 +78,7 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe(texts: Texts, shingle_words: int):
-    """Size, identity, sketch and band keys of each text's shingle set."""
+    """Size, identity and band keys of each text's shingle set."""
     values, bounds = shingle_sets(texts, shingle_words)
     sizes = np.diff(bounds)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
@@ -89,11 +89,9 @@ def _describe(texts: Texts, shingle_words: int):
     bands = mix(run_hashes(minima.ravel(), starts, starts + ROWS) + band)
     filled = np.where(sizes > 0, BINS // ROWS, 0)
     bands = bands[np.repeat(sizes > 0, BINS // ROWS)]
-    sketch = (minima & np.uint64(0x7FFF)).astype(np.int16)
     return [
         sizes,
         keys.view(np.int64),
-        lists_of(sketch.ravel(), np.arange(len(sizes) + 1) * BINS),
         lists_of(bands, np.concatenate([[0], np.cumsum(filled)])),
     ]
 
@@ -120,27 +118,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
-    """The pairs whose sketches agree and whose full shingle sets are similar enough.
-
-    Sketches only reject: a pair at the limit agrees in fewer than
-    ``limit - 0.2`` of its bins less than once in ten million times.
-    """
-    sketches = sets.select("set_key", "sketch")
-    agree = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> int(x = y)), 0, (n, x) -> n + x)")
-    close = (
-        pairs.join(sketches.toDF("a", "sketch_a"), "a")
-        .join(sketches.toDF("b", "sketch_b"), "b")
-        .where(agree >= BINS * (similarity_percent - 20) / 100)
-        .select("a", "b")
-    )
-    shingles = sets.select("set_key", "shingles")
-    both = close.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return both.where(F.col("shared") * 100 >= similarity_percent * (F.col("total") - F.col("shared"))).select("a", "b")
-
-
 def _sets_with_profiles(texts: Texts, shingle_words: int) -> list:
     """The shingle set of each text, and a bitmap of the hash ranges that its shingles fall in."""
     values, bounds = shingle_sets(texts, shingle_words)
@@ -151,10 +128,30 @@ def _sets_with_profiles(texts: Texts, shingle_words: int) -> list:
     return [lists_of(values, bounds), lists_of(packed, np.arange(n + 1) * (PROFILE_BITS // 64))]
 
 
-def _only_in(one: str, other: str) -> F.Column:
-    """At least how many shingles of one set the other lacks: the bits that only its bitmap has."""
-    words = [F.bit_count(F.expr(f"{one}.profile[{i}] & ~{other}.profile[{i}]")) for i in range(PROFILE_BITS // 64)]
-    return reduce(add, words)
+def _may_link(a: str, b: str, similarity_percent: int) -> F.Column:
+    """Whether the sizes and bitmaps of two sets allow enough common shingles; never false for a similar pair.
+
+    Each bit that only one bitmap has stands for a shingle that the other set lacks.
+    """
+
+    def kept(one: str, other: str) -> F.Column:
+        bits = [F.bit_count(F.expr(f"{one}.profile[{i}] & ~{other}.profile[{i}]")) for i in range(PROFILE_BITS // 64)]
+        return F.col(f"{one}.n_shingles") - reduce(add, bits)
+
+    least = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * similarity_percent / (100 + similarity_percent)
+    return (kept(a, b) >= least) & (kept(b, a) >= least)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough; bitmaps spare most others the comparison."""
+    bitmaps = sets.select("set_key", "n_shingles", "profile")
+    close = pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_key")).join(bitmaps.alias("y"), F.col("b") == F.col("y.set_key"))
+    close = close.where(_may_link("x", "y", similarity_percent)).select("a", "b")
+    shingles = sets.select("set_key", "shingles")
+    both = close.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
+    return both.where(F.col("shared") * 100 >= similarity_percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
 def near_duplicates(
@@ -183,7 +180,7 @@ def near_duplicates(
     checkpoint_root(docs.sparkSession)
     describe = text_function(
         lambda texts: _describe(texts, shingle_words),
-        "n_shingles bigint, set_key bigint, sketch array<smallint>, bands array<bigint>",
+        "n_shingles bigint, set_key bigint, bands array<bigint>",
     )
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), describe(text).alias("s"))
@@ -202,10 +199,9 @@ def near_duplicates(
     same = F.col("w.doc_id").eqNullSafe(F.col(f"d.{id_col}")) & (F.col("w.text_key") == F.xxhash64(F.col(f"d.{text_col}").cast("string")))
     found = docs.select(id_col, text_col).alias("d").join(wanted.alias("w"), same)
     found = found.select("set_key", F.col(f"d.{text_col}").cast("string").alias("text")).dropDuplicates(["set_key"])
-    sketches = rows.select("set_key", "sketch").join(wanted.select("set_key"), "set_key", "left_semi")
-    sketches = sketches.dropDuplicates(["set_key"])
-    sets = found.select("set_key", shingles("text").alias("s")).select("set_key", "s.*")
-    sets = sets.join(sketches, "set_key").checkpoint()
+    sets = found.select("set_key", shingles("text").alias("s")).select("set_key", F.size("s.shingles").alias("n_shingles"), "s.*").checkpoint()
+    bands = members.groupBy("set_key").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    outlines = sets.select("set_key", "profile").join(bands, "set_key").checkpoint()
 
     spark = docs.sparkSession
     roots = spark.createDataFrame([], "vertex bigint, root bigint")
@@ -219,18 +215,19 @@ def near_duplicates(
         left = labelled.join(open_buckets, "bucket", "left_semi").checkpoint()
         if left.isEmpty():
             break
-        hubs = left.where((F.col("rank") >= low) & (F.col("rank") < high)).alias("h")
-        # Similar sets share at least this many shingles, so neither lacks more than the rest of the other.
+        others = left
+        if low:
+            # Rules out nearly all pairs of a large group of loosely edited copies, and no similar pair.
+            others = left.join(outlines, "set_key")
+        hubs = others.where((F.col("rank") >= low) & (F.col("rank") < high)).alias("h")
         least = (F.col("h.n_shingles") + F.col("m.n_shingles")) * similarity_percent / (100 + similarity_percent)
         near = F.least("h.n_shingles", "m.n_shingles") >= least
         if low:
-            # Rules out nearly all pairs of a large group of loosely edited copies, and no similar pair.
-            left = left.join(sets.select("set_key", "profile"), "set_key").checkpoint()
-            hubs = left.where((F.col("rank") >= low) & (F.col("rank") < high)).alias("h")
-            near &= F.col("h.n_shingles") - _only_in("h", "m") >= least
-            near &= F.col("m.n_shingles") - _only_in("m", "h") >= least
+            # A pair that shares several buckets is taken from the first of them only.
+            first_shared = F.get(F.array_intersect("h.buckets", "m.buckets"), 0)
+            near = near & _may_link("h", "m", similarity_percent) & (first_shared == F.col("h.bucket"))
         star = (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.rank") < F.col("m.rank")) & (F.col("h.root") != F.col("m.root"))
-        pairs = hubs.join(left.alias("m"), star & near).select(F.col("h.set_key").alias("a"), F.col("m.set_key").alias("b"))
+        pairs = hubs.join(others.alias("m"), star & near).select(F.col("h.set_key").alias("a"), F.col("m.set_key").alias("b"))
         pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
         tested = tested.union(pairs)
         links = _confirmed(pairs, sets, similarity_percent).checkpoint()
