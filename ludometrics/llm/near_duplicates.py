@@ -28,6 +28,7 @@ BINS = 128
 ROWS = 4  # bins per band: a pair of similarity 0.75 misses all 32 bands once in 190,000 times
 PROFILE_BITS = 2_048
 EMPTY = np.iinfo(np.uint64).max
+SMALL = 500_000  # narrow rows that are broadcast instead of shuffled
 
 
 def shingle_sets(texts: Texts, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -103,19 +104,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     to ever smaller neighbours until every component is a star.  Returns
     ``vertex, root`` for all vertices but the roots.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     seen = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = small.union(least.toDF("a", "b")).where("a != b").distinct().checkpoint()
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == seen:
             return edges.toDF("vertex", "root")
         seen = state
+        shared = F.broadcast if state[0] <= SMALL else lambda table: table
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(shared(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(shared(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = small.union(least.toDF("a", "b")).where("a != b").distinct().checkpoint()
 
 
 def _sets_with_profiles(texts: Texts, shingle_words: int) -> list:
@@ -208,11 +210,11 @@ def near_duplicates(
     tested = spark.createDataFrame([], "a bigint, b bigint")
     low, high = 0, 1
     while True:
-        labelled = members.join(roots.withColumnRenamed("vertex", "set_key"), "set_key", "left")
+        labelled = members.join(when_small(roots.withColumnRenamed("vertex", "set_key"), SMALL), "set_key", "left")
         labelled = labelled.withColumn("root", F.coalesce("root", "set_key"))
         open_buckets = labelled.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.max("rank").alias("last"))
-        open_buckets = open_buckets.where((F.col("r") < F.col("s")) & (F.col("last") > low)).select("bucket")
-        left = labelled.join(open_buckets, "bucket", "left_semi").checkpoint()
+        open_buckets = open_buckets.where((F.col("r") < F.col("s")) & (F.col("last") > low)).select("bucket").checkpoint()
+        left = labelled.join(when_small(open_buckets, SMALL), "bucket", "left_semi").checkpoint()
         if left.isEmpty():
             break
         others = left
@@ -228,7 +230,7 @@ def near_duplicates(
             near = near & _may_link("h", "m", similarity_percent) & (first_shared == F.col("h.bucket"))
         star = (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.rank") < F.col("m.rank")) & (F.col("h.root") != F.col("m.root"))
         pairs = hubs.join(others.alias("m"), star & near).select(F.col("h.set_key").alias("a"), F.col("m.set_key").alias("b"))
-        pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
+        pairs = pairs.distinct().join(when_small(tested, SMALL), ["a", "b"], "left_anti").checkpoint()
         tested = tested.union(pairs)
         links = _confirmed(pairs, sets, similarity_percent).checkpoint()
         if not links.isEmpty():
