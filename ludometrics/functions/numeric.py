@@ -20,7 +20,9 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     x, y = _c(x), _c(y)
     sx, sy = F.stddev_pop(x), F.stddev_pop(y)
     broken = F.isnan(sx) | F.isnan(sy)
-    return F.when(broken, F.lit(float("nan"))).when((sx != 0) & (sy != 0), F.try_divide(F.covar_pop(x, y), sx * sy))
+    # Merged deviations of equal values can leave a rounding residue, so bounds tell a constant side.
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(broken, F.lit(float("nan"))).when(varied & (sx != 0) & (sy != 0), F.try_divide(F.covar_pop(x, y), sx * sy))
 
 
 def is_finite(col: Column | str) -> Column:
