@@ -51,7 +51,7 @@ def success_factors(features: DataFrame, factors=FACTORS, target: str = "success
     points = points.where(is_finite("x") & is_finite("y"))
     pairs = materialize(points.groupBy("feature", "x", "y").agg(F.count("*").alias("n")))
     moments = points.groupBy("feature").agg(F.count("*").alias("pairs"), pearson("x", "y").alias("r"))
-    known = F.when(F.col("pairs") > 3, F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)))
+    known = F.when((F.col("pairs") > 3) & F.col("r").isNotNull(), F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)))
     names = features.sparkSession.createDataFrame([(c,) for c in factors], "feature string")
     rows = F.broadcast(names).join(moments, "feature", "left").join(_rank_correlations(pairs), "feature", "left")
     rows = rows.select("feature", F.coalesce("pairs", F.lit(0)).alias("pairs"), known.alias("correlation"), "rank_correlation")
