@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,6 +45,8 @@ class PieceCounter:
     """Count-only Viterbi search: the number of pieces on the best path through a word."""
 
     def __init__(self, vocabulary: Vocabulary):
+        import ahocorasick
+
         self.matches = ahocorasick.Automaton()
         for piece, score in vocabulary.pieces:
             self.matches.add_word(piece, (len(piece), score))
