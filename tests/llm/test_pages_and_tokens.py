@@ -1,6 +1,7 @@
 """Page text, token counts and revisits on small made-up inputs."""
 
 import os
+import time
 from datetime import datetime
 
 from ludometrics.llm.html_text import extract_text, page_lines, shared_lines
@@ -22,11 +23,38 @@ def test_article_without_furniture(spark):
     assert extract_text(pages.where("page_id = 99")).collect() == []
 
 
+def test_elements_without_end_tag():
+    def article(page):
+        return [line for line, own in zip(*page_lines(page), strict=True) if own]
+
+    assert article('<article><p>One<p class="ad">Buy<p>Two<p>Three</article><p>after') == ["One", "Two", "Three"]
+    items = '<main><ul><li class="share">Share<li>Point A<ul><li class=ad>x</ul><li>Point B</ul><p>End</main>'
+    assert article(items) == ["Point A", "Point B", "End"]
+    assert article('<main><div><span class="promo">Buy</div>Kept<table><tr><td class="ad">x<td>y<tr><td>z</div></table>Last') == [
+        "Kept", "y", "z", "Last",
+    ]
+    assert article('<main>a<b title="1 > 0">b</b> <i class="ad">c<i>d</i>e</i>f<!-- <p> -->g<script>if (a<b) "</p>"</script >h</main>') == ["ab fgh"]
+    assert page_lines("a<!-- open > ")[0] == ["a"] and page_lines('<p>a<b x="c>d')[0] == ["ad"]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    start = time.monotonic()
+    for part in ("<a ", '<a ="> "', "<", "<!--", "<div><li></b>", "<table><i></div>", "</script ", "<p class='", "<b class=ad><b>"):
+        page_lines("<script></script>" + part * (500_000 // len(part)))
+        page_lines("<script>" + part * (500_000 // len(part)) + ">")
+    assert time.monotonic() - start < 60
+
+
 def test_pages_without_article_lose_shared_lines(spark):
     page = "<body><div>Welcome to us</div><p>Text {0}</p><p>More {0}</p><div>All rights reserved</div></body>"
-    rows = [(i, f"https://b.example/{i}?q=1", page.format(i)) for i in range(3)]
-    found = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)).collect()
-    assert {r.page_id: r.text for r in found if r.page_id < 2}.items() <= {i: f"Text {i}\n\nMore {i}" for i in range(3)}.items()
+    rows = [(i, f"https://b.example/{i}?q=1", page.format(i)) for i in range(6)]
+    rows += [(6, "https://b.example/5/copy", page.format(5)), (6, "https://b.example/5/copy", page.format(5))]
+    rows += [(7, "https://lone.example/", page.format(7)), (8, None, page.format(8))]
+    whole = "Welcome to us\n\nText {0}\n\nMore {0}\n\nAll rights reserved"
+    wanted = [(i, f"Text {min(i, 5)}\n\nMore {min(i, 5)}") for i in (0, 1, 2, 3, 4, 5, 6, 6)] + [(i, whole.format(i)) for i in (7, 8)]
+    pages = spark.createDataFrame([(*r, "own", "own") for r in rows], "page_id int, url string, html string, text string, host string")
+    for partitions in (1, 6):
+        assert sorted((r.page_id, r.text) for r in extract_text(pages.repartition(partitions)).collect()) == wanted
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
