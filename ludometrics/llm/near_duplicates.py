@@ -190,11 +190,11 @@ def near_duplicates(
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
     classes = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
 
-    buckets = rows.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    order = Window.partitionBy("bucket").orderBy("set_key")
-    members = buckets.join(shared, "bucket").withColumn("rank", F.row_number().over(order) - 1)
-    members = members.drop("members").checkpoint()
+    distinct = rows.where("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
+    bucket = Window.partitionBy("bucket")
+    members = distinct.select("set_key", "n_shingles", F.explode(F.array_distinct("bands")).alias("bucket"))
+    members = members.withColumn("rank", F.row_number().over(bucket.orderBy("set_key")) - 1)
+    members = members.withColumn("last", F.max("rank").over(bucket)).where("last > 0").drop("last").checkpoint()
 
     shingles = text_function(lambda texts: _sets_with_profiles(texts, shingle_words), "shingles array<bigint>, profile array<bigint>")
     wanted = members.select("set_key").distinct().join(classes, "set_key").select("set_key", "first.*")
@@ -236,6 +236,7 @@ def near_duplicates(
         if not links.isEmpty():
             known = roots.toDF("a", "b")
             roots = connected_components(known.union(links))
+        members = left.drop("root")  # a bucket whose members are connected stays so
         low, high = high, high * 8
 
     classes = classes.join(roots.withColumnRenamed("vertex", "set_key"), "set_key", "left")
