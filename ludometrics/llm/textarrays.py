@@ -198,3 +198,11 @@ def text_function(kernel, fields: str):
 def when_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a narrow table for broadcast if it has no more than ``rows`` rows; larger ones are shuffled."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` bears it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
