@@ -12,10 +12,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _KEY = "spark.checkpoint.dir"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +37,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def frees_shuffles(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have Spark delete the shuffle files of each query that ``work(df, ...)`` runs when that query ends.
+
+    For work in many steps that checkpoints whatever later steps read, so
+    that its disk use is that of the largest step and not of all together.
+    The session's own setting holds again for the returned frame.
+    """
+
+    @wraps(work)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        conf = df.sparkSession.conf
+        before = conf.get(_CLEANUP, "false")
+        conf.set(_CLEANUP, "true")
+        try:
+            result = work(df, *args, **options)
+        finally:
+            conf.set(_CLEANUP, before)
+        return result.select("*")
+
+    return run
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
