@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, frees_shuffles
 from .textarrays import (
     LOWER,
     Texts,
@@ -156,6 +156,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> Da
     return both.where(F.col("shared") * 100 >= similarity_percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+@frees_shuffles
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
