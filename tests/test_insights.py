@@ -46,6 +46,15 @@ def test_similar_games_come_close_to_the_exact_ten_best(spark):
     assert 5_000 not in lists and 5_001 not in lists
 
 
+def test_similar_games_join_without_passing_tables_through_the_driver(spark, capsys):
+    rows = [(i, f"a{i % 7};b{i % 5};c") for i in range(50)]
+    listings = spark.createDataFrame(rows, "app_id long, genres string").selectExpr("*", "'' AS user_tags")
+    capsys.readouterr()
+    similar_games(listings).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_ranks(values):
     return [sum(v < x for v in values) + (sum(v == x for v in values) + 1) / 2 for x in values]
 
