@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +189,18 @@ def test_language_model_keeps_contexts_that_are_rare_in_the_corpus(spark):
     assert joined[101] > base + 8  # each word but the first follows from the one before
 
 
+def test_language_model_leaves_only_its_scores_on_disk(spark):
+    def stored():
+        folder = Path(spark.conf.get("spark.checkpoint.dir"))
+        return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+    docs = frame(spark, [(i, sentence(i, 200), "a") for i in range(100)])
+    before = stored()
+    assert score_documents(docs, F.col("doc_id") % 5 != 0).count() == 100
+    assert stored() - before < 50_000
+    assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("ludometrics_")]
+
+
 def test_repeated_passages(spark):
     passage = sentence(70, 70).split()
     fuzzy = passage.copy()
