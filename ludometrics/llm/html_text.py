@@ -9,7 +9,7 @@ from bisect import bisect_left
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from ..operators.ranking import global_row_number
 from ..session import checkpoint_root
@@ -166,15 +166,15 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
     return lines, own
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
+def shared_lines(lines: list, other: list) -> set[int]:
     """Positions of ``lines`` in the longest common subsequence with ``other``.
 
     The n-th occurrence of a line can only match its n-th occurrence in the
     other page, so the work does not grow with the square of repeated lines.
     """
 
-    def numbered(page: list[str]) -> list[tuple[str, int]]:
-        count: dict[str, int] = {}
+    def numbered(page: list) -> list[tuple]:
+        count: dict = {}
         return [(line, count.update({line: count.get(line, 0) + 1}) or count[line]) for line in page]
 
     place = {line: i for i, line in enumerate(numbered(other))}
@@ -194,78 +194,76 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return chain
 
 
-@F.arrow_udf(StringType())
-def _unshared(pages: pa.Array, others: pa.Array) -> pa.Array:
-    """The lines of each page that its neighbour lacks."""
+@F.arrow_udf(ArrayType(BooleanType()))
+def _shared(pages: pa.Array, others: pa.Array) -> pa.Array:
+    """Which lines of each page its neighbour has too."""
     out = []
     for lines, other in zip(pages, others, strict=True):
         own = lines.as_py()
-        common = shared_lines(own, other.as_py()) if other.is_valid else ()
-        out.append("\n\n".join(line for i, line in enumerate(own) if i not in common))
-    return pa.array(out, pa.string())
+        common = shared_lines(own, other.as_py())
+        out.append([i in common for i in range(len(own))])
+    return pa.array(out, pa.list_(pa.bool_()))
 
 
 def without_shared_lines(pages: DataFrame) -> DataFrame:
     """Difference ``page_id, url, host, path, lines`` against the nearest page of the host: ``page_id, url, text``.
 
-    Equal pages of a host count as one, at the first of their paths, so
-    copies lose the same lines and are never their own neighbour.  The
-    neighbour is the page before in path order, or the one after for the
-    first page of a host.
+    Each line has its ``text`` and whether it lies in the page's ``article``;
+    such lines stay although the neighbour has them.  Pages of a host with
+    equal texts count as one, at the first of their paths, so copies lose the
+    same lines and are never their own neighbour.  The neighbour is the page
+    before in path order, or the one after for the first page of a host.
+    Only hashes of lines are sorted and compared.
     """
     checkpoint_root(pages.sparkSession)
-    pages = pages.withColumn("version", F.sha2(F.to_json("lines"), 256)).checkpoint()
+    pages = pages.withColumn("version", F.sha2(F.to_json("lines.text"), 256)).checkpoint()
     versions = pages.where("host is not null").groupBy("host", "version")
-    versions = versions.agg(F.min("path").alias("path"), F.any_value("lines").alias("lines"))
-    numbered = global_row_number(versions, [F.col("host"), F.col("path"), F.col("version")], "place").select("host", "version", "lines", "place")
-    near = numbered.select("host", "place", F.col("lines").alias("near"))
+    versions = versions.agg(F.min("path").alias("path"), F.any_value(F.transform("lines", lambda x: F.xxhash64(x["text"]))).alias("keys"))
+    numbered = global_row_number(versions, [F.col("host"), F.col("path"), F.col("version")], "place").select("host", "version", "keys", "place")
+    near = numbered.select("host", "place", F.col("keys").alias("near"))
     before = near.withColumn("place", F.col("place") + 1).withColumnRenamed("near", "before")
     after = near.withColumn("place", F.col("place") - 1).withColumnRenamed("near", "after")
     compared = numbered.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left")
-    compared = compared.select("host", "version", _unshared("lines", F.coalesce("before", "after")).alias("text"))
-    whole = F.array_join("lines", "\n\n")
-    return pages.join(compared, ["host", "version"], "left").select("page_id", "url", F.coalesce("text", whole).alias("text"))
+    compared = compared.withColumn("near", F.coalesce("before", "after")).where("near is not null")
+    compared = compared.select("host", "version", _shared("keys", "near").alias("shared"))
+
+    unshared = F.filter("lines", lambda x, i: x["article"] | ~F.get("shared", i))
+    article = F.filter("lines", lambda x: x["article"])
+    alone = F.when(F.size(article) > 0, article).otherwise(F.col("lines"))
+    kept = F.when(F.col("shared").isNotNull(), unshared).otherwise(alone)
+    text = F.array_join(F.transform(kept, lambda x: x["text"]), "\n\n")
+    return pages.join(compared, ["host", "version"], "left").select("page_id", "url", text.alias("text"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of each page: ``page_id, url, text``, blocks joined by an empty line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments,
-    scripts and styles are recognised by element and class names.  Where a
-    page marks its article, the article is its text, repeated passages
-    included.  Pages without any article element are compared with each
-    other: the lines of a page are aligned with those of the nearest other
-    page of its host, by URL path, and lines of their longest common
-    subsequence go.
+    scripts and styles are recognised by element and class names.  Then every
+    page is compared with the nearest other page of its host, by URL path:
+    the lines of both are aligned, and those of their longest common
+    subsequence go.  What a page marks as its article stays whole, repeated
+    passages included.
 
     A null page is empty.  A page without URL, or whose host has no other
-    page to compare, keeps all lines outside furniture.  Repeated rows give
-    repeated results.
+    page to compare, keeps its article, or without one all lines outside
+    furniture.  Repeated rows give repeated results.
     """
+    line = StructType.fromDDL("text string, article boolean")
 
-    @F.arrow_udf(StringType())
-    def article(column: pa.Array) -> pa.Array:
-        out = []
-        for page in column:
-            lines, own = page_lines(page.as_py() or "")
-            if any(own):  # everything outside a marked article is furniture
-                lines = [line for line, mine in zip(lines, own, strict=True) if mine]
-            out.append("\n\n".join(lines))
-        return pa.array(out, pa.string())
-
-    @F.arrow_udf(ArrayType(StringType()))
+    @F.arrow_udf(ArrayType(line))
     def all_lines(column: pa.Array) -> pa.Array:
-        return pa.array([page_lines(page.as_py() or "")[0] for page in column], pa.list_(pa.string()))
-
-    page = F.col(html_col).cast("string")
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), page.alias("html"))
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(?:article|main)[\s/>]"), F.lit(False))
-    address = F.regexp_replace(F.regexp_extract("url", r"^[^?#]*", 0), r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//", "")
-    others = rows.where(~marked).select(
-        "page_id",
-        "url",
-        F.lower(F.regexp_extract(address, r"^([^/]*)", 1)).alias("host"),
-        F.regexp_extract(address, r"^[^/]*(.*)$", 1).alias("path"),
-        all_lines("html").alias("lines"),
+        found = ([{"text": x, "article": own} for x, own in zip(*page_lines(page.as_py() or ""), strict=True)] for page in column)
+        return pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_())])))
+
+    url = F.col(url_col).cast("string")
+    address = F.regexp_replace(F.regexp_extract(url, r"^[^?#]*", 0), r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//", "")
+    return without_shared_lines(
+        pages.select(
+            F.col(id_col).alias("page_id"),
+            url.alias("url"),
+            F.lower(F.regexp_extract(address, r"^([^/]*)", 1)).alias("host"),
+            F.regexp_extract(address, r"^[^/]*(.*)$", 1).alias("path"),
+            all_lines(F.col(html_col).cast("string")).alias("lines"),
+        )
     )
-    return rows.where(marked).select("page_id", "url", article("html").alias("text")).union(without_shared_lines(others))

@@ -57,6 +57,13 @@ def test_pages_without_article_lose_shared_lines(spark):
         assert sorted((r.page_id, r.text) for r in extract_text(pages.repartition(partitions)).collect()) == wanted
 
 
+def test_pages_with_article_are_compared_too(spark):
+    page = "<body><div>Welcome to us</div><h1>Title {0}</h1><article><p>Text {0}<p>In every article</article><div>All rights reserved</div></body>"
+    rows = [(i, f"https://b.example/{i}", page.format(i)) for i in range(4)] + [(4, "https://lone.example/", page.format(4))]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nText {i}\n\nIn every article" for i in range(4)} | {4: "Text 4\n\nIn every article"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("axbyc"), list("abc")) == {0, 2, 4}
     assert shared_lines(list("ab"), list("ba")) in ({0}, {1})
