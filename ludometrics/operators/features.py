@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import catalog as fc
-from ..functions.text import blank_to_null, split_tokens
+from ..functions.text import split_tokens
 from ..session import materialize
 
 FEATURE_COLUMNS = (
@@ -18,7 +18,7 @@ FEATURE_COLUMNS = (
 
 def owners_midpoint_from_raw():
     """The owner midpoint computed from a raw export row (for :func:`clean_catalog` extras)."""
-    return {"owners_numeric": fc.range_midpoint(blank_to_null("owners"))}
+    return {"owners_numeric": fc.range_midpoint("owners")}
 
 
 def engineer_features(clean: DataFrame, weights=fc.SUCCESS_WEIGHTS) -> DataFrame:

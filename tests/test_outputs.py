@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,22 @@ def test_csv_keeps_difficult_text(spark, scratch):
     written = spark.read.csv(current_version(spark, "imported-catalog"), header=True, escape='"')
     assert written.columns == clean.columns
     assert written.where(F.col("developer") == "padded").count() == len(names)
+
+
+def longest_generated_method(df, capsys):
+    """Bytes of the longest method that Spark generates for a frame."""
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        df.select("*").explain("codegen")
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+@pytest.mark.parametrize("job", [cleaning.profile, cleaning.type_columns, cleaning.clean_catalog])
+def test_generated_code_is_short_enough_to_be_compiled(spark, capsys, job):
+    raw = listings(spark, [("10", "a", None, "", "1.5", DAY)])
+    assert longest_generated_method(job(raw), capsys) < 8000  # the JVM only interprets longer methods
