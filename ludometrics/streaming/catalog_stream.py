@@ -135,9 +135,7 @@ class CatalogStream:
         if any(d is None for d in days):
             day_filter = day_filter | F.col("day").isNull()
         seen = seen.filter(day_filter).select("fp").distinct()
-        marked = grouped.join(seen.withColumn("was_seen", F.lit(True)), "fp", "left").withColumn(
-            "was_seen", F.coalesce("was_seen", F.lit(False))
-        ).persist()
+        marked = with_was_seen(grouped, seen)
 
         accepted = marked.filter(F.col("valid") & ~F.col("was_seen"))
         clean = cleaning.type_columns(accepted)
@@ -214,6 +212,17 @@ class CatalogStream:
         return merged_correlations(self._all("corr_partial"))
 
 
+def with_was_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``was_seen``: whether the fingerprint ``fp`` is among the distinct ones of ``seen``.
+
+    Without any, as in a first batch, the rows are not shuffled and stored again.
+    """
+    if seen.isEmpty():
+        return rows.withColumn("was_seen", F.lit(False))
+    marked = rows.join(seen.withColumn("was_seen", F.lit(True)), "fp", "left")
+    return marked.withColumn("was_seen", F.coalesce("was_seen", F.lit(False))).persist()
+
+
 def tier_partials(features: DataFrame) -> DataFrame:
     """Per tier, the mergeable mean parts of the rows the tier report keeps."""
     kept = rp.tier_means_input(features)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ludometrics.operators import cleaning, features as feat, reports
-from ludometrics.streaming.catalog_stream import CatalogStream
+from ludometrics.streaming.catalog_stream import CatalogStream, with_was_seen
 
 from .oracle import sorted_rows, _same
 
@@ -71,3 +71,13 @@ def test_stream_matches_batch_after_restart_and_replay(spark, landing, tmp_path)
     _assert_rows_equal(stream.tier_report(), reports.price_tier_report(features))
     _assert_rows_equal(stream.genre_report(), reports.genre_report(features))
     _assert_rows_equal(stream.correlation_report(), reports.correlation_report(features))
+
+
+def test_only_batches_after_others_are_joined_with_what_they_saw(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "fp string, n int")
+    seen = spark.createDataFrame([("b",)], "fp string")
+    first, later = with_was_seen(rows, seen.where("false")), with_was_seen(rows, seen)
+    assert {r.fp: r.was_seen for r in first.collect()} == {"a": False, "b": False}
+    assert {r.fp: r.was_seen for r in later.collect()} == {"a": False, "b": True}
+    later.unpersist()
+    assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
