@@ -122,8 +122,7 @@ class CatalogStream:
         rows = normalize_catalog(batch)
         raw_cols = list(cleaning.RAW_COLUMNS)
         grouped = (
-            rows.groupBy(*raw_cols)
-            .agg(F.count(F.lit(1)).alias("copies"))
+            cleaning.distinct_raw_rows(rows)
             .withColumn("fp", cleaning.fingerprint(raw_cols))
             .withColumn("day", utc_day("ingested_at"))
             .withColumn("valid", cleaning.keep_row())

@@ -110,3 +110,12 @@ def longest_generated_method(df, capsys):
 def test_generated_code_is_short_enough_to_be_compiled(spark, capsys, job):
     raw = listings(spark, [("10", "a", None, "", "1.5", DAY)])
     assert longest_generated_method(job(raw), capsys) < 8000  # the JVM only interprets longer methods
+
+
+def test_only_repeated_rows_are_grouped_whole(spark):
+    rows = [(str(i), "Game", None, None, "1", DAY) for i in range(500)]
+    raw = listings(spark, [*rows, rows[7], rows[7], rows[9]])
+    marked = cleaning.with_repeated(raw).where("repeated")
+    assert {r.appid for r in marked.collect()} == {"7", "9"}
+    copies = {r.appid: r.copies for r in cleaning.distinct_raw_rows(raw).collect()}
+    assert len(copies) == 500 and {k: n for k, n in copies.items() if n > 1} == {"7": 3, "9": 2}
