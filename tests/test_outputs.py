@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import re
 
 import pytest
@@ -119,3 +120,9 @@ def test_only_repeated_rows_are_grouped_whole(spark):
     assert {r.appid for r in marked.collect()} == {"7", "9"}
     copies = {r.appid: r.copies for r in cleaning.distinct_raw_rows(raw).collect()}
     assert len(copies) == 500 and {k: n for k, n in copies.items() if n > 1} == {"7": 3, "9": 2}
+
+
+def test_csv_is_written_compressed(spark, scratch):
+    write_table(spark.range(1_000).selectExpr("id", "'the same text' AS text"), f"{scratch}/t", "csv")
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{scratch}/t") if name.startswith("part-"))
+    assert spark.read.csv(f"{scratch}/t", header=True).count() == 1_000
