@@ -23,6 +23,8 @@ FOLDS = 5
 PRIOR_ROWS = 20.0  # weight of the overall mean in a value's encoding
 ENCODED = ("genres", "platforms", "categories", "required_age", "developer", "publisher", "release_year", "price_step")
 TARGET = "target"
+# Largest number of values whose encodings are broadcast; more are joined by a shuffle.
+BROADCAST_VALUES = 50_000
 
 
 def _prepared(listings: DataFrame, *kept: str) -> DataFrame:
@@ -45,10 +47,13 @@ class LaunchModel:
         """Inputs as the mean target of their value; with ``fold``, without the rows of that fold.
 
         A missing or unknown value has the overall mean.  Each column's table
-        is joined by its value, and Spark broadcasts it if it is small.
+        is joined by its value, and broadcast if it is small, so that the rows
+        are shuffled only for columns with many values.
         """
+        sizes = {r["column"]: r["count"] for r in self.values.groupBy("column").count().collect()}
         for c in ENCODED:
             table = self.values.where(F.col("column") == c).select(F.col("value").alias(c), "rows", "total", "folds")
+            table = F.broadcast(table) if sizes.get(c, 0) <= BROADCAST_VALUES else table
             out = F.try_element_at("folds", fold + 1) if fold is not None else F.lit(None).cast("struct<rows:bigint,total:double>")
             n = F.col("rows") - F.coalesce(out["rows"], F.lit(0))
             total = F.col("total") - F.coalesce(out["total"], F.lit(0.0))

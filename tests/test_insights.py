@@ -10,9 +10,10 @@ from ludometrics.functions.numeric import pearson
 from ludometrics.operators import classifiers
 from ludometrics.operators.factors import price_against_peers, success_factors
 from ludometrics.operators.importance import key_predictors
-from ludometrics.operators.launch import LaunchModel, fit_launch_model
+from ludometrics.operators.launch import ENCODED, LaunchModel, fit_launch_model
 from ludometrics.operators.reports import correlation_report
 from ludometrics.operators.tags import similar_games
+from ludometrics.session import materialize
 from ludometrics.streaming.catalog_stream import correlation_partials, merged_correlations
 
 NAN, INF = float("nan"), float("inf")
@@ -164,3 +165,13 @@ def test_launch_model_beats_the_mean_and_can_be_reloaded(spark, scratch):
     assert scores == pytest.approx({r.app_id: r.expected for r in model.score(newcomers).collect()})
     none, report = fit_launch_model(games.limit(0))
     assert none is None and tuple(report.first()) == (0, 0, None, None)
+
+
+def test_launch_rows_are_not_shuffled_for_columns_with_few_values(spark):
+    folds = "array_repeat(named_struct('rows', 1L, 'total', 2D), 5) AS folds"
+    values = materialize(spark.range(3).selectExpr("'genres' AS column", "string(id) AS value", "5L AS rows", "10D AS total", folds))
+    rows = spark.range(20).selectExpr("id AS app_id", "1D AS free", *[f"string(id % 4) AS {c}" for c in ENCODED])
+    encoded = LaunchModel(values, 1.0).encoded(rows)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert {r.genres: r.genres_mean for r in encoded.collect()}["3"] == 1.0
