@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from ..operators.ranking import global_row_number
-from ..session import checkpoint_root
+from ..session import checkpoint_root, frees_shuffles
 
 # Elements whose content is text for the browser, never for the reader.
 RAW = frozenset("script style noscript iframe textarea title".split())
@@ -205,6 +205,7 @@ def _shared(pages: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.bool_()))
 
 
+@frees_shuffles
 def without_shared_lines(pages: DataFrame) -> DataFrame:
     """Difference ``page_id, url, host, path, lines`` against the nearest page of the host: ``page_id, url, text``.
 
@@ -213,10 +214,11 @@ def without_shared_lines(pages: DataFrame) -> DataFrame:
     equal texts count as one, at the first of their paths, so copies lose the
     same lines and are never their own neighbour.  The neighbour is the page
     before in path order, or the one after for the first page of a host.
-    Only hashes of lines are sorted and compared.
+    Only hashes of lines are sorted, compared and kept for it; the lines
+    themselves are read from ``pages`` again for the result.
     """
     checkpoint_root(pages.sparkSession)
-    pages = pages.withColumn("version", F.sha2(F.to_json("lines.text"), 256)).checkpoint()
+    pages = pages.withColumn("version", F.sha2(F.to_json("lines.text"), 256))
     versions = pages.where("host is not null").groupBy("host", "version")
     versions = versions.agg(F.min("path").alias("path"), F.any_value(F.transform("lines", lambda x: F.xxhash64(x["text"]))).alias("keys"))
     numbered = global_row_number(versions, [F.col("host"), F.col("path"), F.col("version")], "place").select("host", "version", "keys", "place")
@@ -225,7 +227,7 @@ def without_shared_lines(pages: DataFrame) -> DataFrame:
     after = near.withColumn("place", F.col("place") - 1).withColumnRenamed("near", "after")
     compared = numbered.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left")
     compared = compared.withColumn("near", F.coalesce("before", "after")).where("near is not null")
-    compared = compared.select("host", "version", _shared("keys", "near").alias("shared"))
+    compared = compared.select("host", "version", _shared("keys", "near").alias("shared")).checkpoint()
 
     unshared = F.filter("lines", lambda x, i: x["article"] | ~F.get("shared", i))
     article = F.filter("lines", lambda x: x["article"])

@@ -3,6 +3,8 @@
 import os
 import time
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 from ludometrics.llm.html_text import extract_text, page_lines, shared_lines
 from ludometrics.llm.revisits import canonical_url, resolve_revisits, with_payloads
@@ -121,3 +123,12 @@ def test_revisits(spark):
 def test_canonical_url(spark):
     urls = spark.createDataFrame([("HTTP://WWW.D.example:80/A/?b=2&a=1&utm_medium=x#f",)], "url string")
     assert urls.select(canonical_url(urls.url)).first()[0] == "d.example/A?a=1&b=2"
+
+
+def test_page_text_is_not_kept_on_disk(spark):
+    line = "A made-up sentence that no other test has: zebra quilt."
+    rows = [(i, f"http://kept.example/{i}", f"<article><p>{line}</article>{i}") for i in range(3)]
+    found = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert not [f for f in folder.rglob("part-*") if line.encode() in f.read_bytes()]
+    assert {r.text for r in found.collect()} >= {line + f"\n\n{i}" for i in range(3)}
