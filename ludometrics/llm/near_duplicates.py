@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, frees_shuffles
 from .textarrays import (
     LOWER,
     Texts,
@@ -29,6 +29,7 @@ ROWS = 4  # bins per band: a pair of similarity 0.75 misses all 32 bands once in
 PROFILE_BITS = 2_048
 EMPTY = np.iinfo(np.uint64).max
 SMALL = 500_000  # narrow rows that are broadcast instead of shuffled
+LINKS_PER_TASK = 50_000  # at least so many links are read by one task
 
 
 def shingle_sets(texts: Texts, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +109,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        # A few links in hundreds of partitions would cost more tasks than work.
+        edges = edges.coalesce(state[0] // LINKS_PER_TASK + 1)
         if state == seen:
             return edges.toDF("vertex", "root")
         seen = state
@@ -156,6 +159,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> Da
     return both.where(F.col("shared") * 100 >= similarity_percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+@frees_shuffles
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",

@@ -63,6 +63,17 @@ def test_one_near_duplicate_stays(spark):
     assert ids == [0, 0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return blocks.mkString(" ").count(".data")
+
+    before = shuffle_files()
+    groups = near_duplicates(frame(spark, odd_rows()))
+    assert shuffle_files() <= before
+    assert groups.count() == len(odd_rows())
+
+
 def test_equal_texts_with_and_without_id_are_one_group(spark):
     text = sentence(1)
     docs = frame(spark, [(None, text, "a"), (3, text, "a"), (2, text, "a")])
