@@ -102,24 +102,20 @@ def range_midpoint(col: Column | str = "owners") -> Column:
 
     Splits on '-', removes commas, and needs the first two parts to be whole
     numbers (surrounding white space ignored); further parts are ignored.
-    Fewer than two parts, any failure or null gives 0.  Plain digit parts
-    are cast directly; only parts holding other characters (digit-grouping
-    underscores, exotic spaces) go through one pattern match.
+    Fewer than two parts, any failure or null gives 0.  Two plain digit parts
+    are cast directly; other text (signs, digit-grouping underscores, exotic
+    spaces, further parts) goes through one pattern match.
     """
     text = F.replace(_c(col), F.lit(","), F.lit(""))
-    parts = F.split(text, "-", -1)
     pattern = _RANGE_PATTERN.format(ws=_ws_class())
 
-    def part(i: int) -> Column:
-        raw = F.get(parts, i)
-        plain = F.btrim(raw, F.lit(" "))
-        fast = F.when(plain.rlike("^[+]?[0-9]+$"), plain.try_cast("bigint"))
-        digits = F.regexp_extract(text, pattern, i + 1)
-        slow = F.when(digits != "", F.replace(digits, F.lit("_"), F.lit("")).try_cast("bigint"))
-        return F.when(F.translate(plain, "0123456789+", "") == F.lit(""), fast).otherwise(slow)
+    def matched(i: int) -> Column:
+        return F.replace(F.regexp_extract(text, pattern, i), F.lit("_"), F.lit("")).try_cast("bigint")
 
+    plain = F.try_add(*[F.substring_index(text, "-", i).try_cast("bigint") for i in (1, -1)])
+    total = F.when(text.rlike(r"^[0-9]+ *- *[0-9]+\z"), plain).otherwise(F.try_add(matched(1), matched(2)))
     # Both parts are non-negative, so a right shift is the floored halving.
-    mid = F.shiftright(F.try_add(part(0), part(1)), 1)
+    mid = F.shiftright(total, 1)
     return F.coalesce(mid, F.lit(0).cast("bigint"))
 
 

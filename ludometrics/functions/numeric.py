@@ -95,6 +95,17 @@ def mean_parts(col: str, tag: str) -> list:
     ]
 
 
+def merged_parts(tag: str) -> list:
+    """The parts of :func:`mean_parts` for several groups together; a decimal sum that gets too large counts as none."""
+    total = F.try_sum(f"dec_{tag}")
+    return [
+        total.alias(f"dec_{tag}"),
+        F.sum(f"dbl_{tag}").alias(f"dbl_{tag}"),
+        F.sum(f"n_{tag}").alias(f"n_{tag}"),
+        F.when(total.isNotNull(), F.sum(f"bad_{tag}")).otherwise(F.sum(f"n_{tag}")).alias(f"bad_{tag}"),
+    ]
+
+
 def merged_mean(tag: str):
     """Mean from summed parts; equals :func:`exact_mean` over all rows at once, null without values."""
     n = F.nullif(F.sum(f"n_{tag}"), F.lit(0))

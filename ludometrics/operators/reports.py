@@ -8,7 +8,7 @@ costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import catalog as fc
@@ -66,12 +66,20 @@ def price_tier_report(features: DataFrame) -> DataFrame:
     )
 
 
+def measured_rows(features: DataFrame) -> DataFrame:
+    """Rows the genre report keeps: with genres and all four measures."""
+    return features.filter(all_present(*GENRE_MEASURES, "genres"))
+
+
+def genre_tags() -> Column:
+    """One row per stripped tag of the genre string."""
+    return F.explode(fc.genre_tokens("genres", strip=True)).alias("genre")
+
+
 def genre_occurrences(features: DataFrame, allowed=REPORT_GENRES) -> DataFrame:
     """One row per allowed, stripped genre tag occurrence of a fully measured row."""
-    kept = features.filter(all_present(*GENRE_MEASURES) & F.col("genres").isNotNull())
-    return kept.select(
-        F.explode(fc.genre_tokens("genres", strip=True)).alias("genre"),
-        "success_metric", "average_playtime", "positive_ratings", "price", "price_tier",
+    return measured_rows(features).select(
+        genre_tags(), "success_metric", "average_playtime", "positive_ratings", "price", "price_tier",
     ).filter(F.col("genre").isin(*allowed))
 
 

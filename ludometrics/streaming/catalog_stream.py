@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numeric import is_finite, mean_parts, merged_mean, round_fixed
+from ..functions.numeric import is_finite, mean_parts, merged_mean, merged_parts, round_fixed
 from ..operators import cleaning, features as feat, reports as rp
 from ..session import join
 from ..sources.sinks import write_table
@@ -229,9 +229,15 @@ def tier_partials(features: DataFrame) -> DataFrame:
 
 
 def genre_partials(features: DataFrame) -> DataFrame:
-    occ = rp.genre_occurrences(features)
+    """Per allowed genre, the mergeable mean parts of the rows the genre report keeps.
+
+    Rows are summed by whole genre string first, so that measures are
+    converted once for each row and not for each of its genres.
+    """
     src = dict(zip(rp.GENRE_REPORT_METRICS, rp.GENRE_MEASURES))
-    return occ.groupBy("genre").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in mean_parts(src[m], m)])
+    whole = rp.measured_rows(features).groupBy("genres").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in mean_parts(src[m], m)])
+    tagged = whole.select(rp.genre_tags(), *whole.columns[1:]).filter(F.col("genre").isin(*rp.REPORT_GENRES))
+    return tagged.groupBy("genre").agg(*[p for m in rp.GENRE_REPORT_METRICS for p in merged_parts(m)])
 
 
 def correlation_partials(features: DataFrame) -> DataFrame:

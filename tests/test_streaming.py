@@ -6,9 +6,11 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ludometrics.functions.numeric import merged_mean
 from ludometrics.operators import cleaning, features as feat, reports
-from ludometrics.streaming.catalog_stream import CatalogStream, with_was_seen
+from ludometrics.streaming.catalog_stream import CatalogStream, genre_partials, with_was_seen
 
 from .oracle import sorted_rows, _same
 
@@ -81,3 +83,14 @@ def test_only_batches_after_others_are_joined_with_what_they_saw(spark):
     assert {r.fp: r.was_seen for r in later.collect()} == {"a": False, "b": True}
     later.unpersist()
     assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_genre_partials_sum_whole_genre_strings_first(spark):
+    rows = [("Action; Indie;Action", 1.5), ("Action; Indie;Action", 2.25), ("Indie", 4.0), ("Indie", 1e40), ("RPG", None), ("other", 3.0), (None, 1.0)]
+    features = spark.createDataFrame(rows, "genres string, success_metric double")
+    features = features.select("*", *[F.col("success_metric").alias(c) for c in reports.GENRE_MEASURES[1:]], F.lit("Low").alias("price_tier"))
+    partials = genre_partials(features)
+    merged = partials.groupBy("genre").agg(*[merged_mean(m).alias(m) for m in reports.GENRE_REPORT_METRICS])
+    assert sorted(merged.collect()) == sorted(reports.genre_means(features).collect())
+    plan = partials._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.rindex("Aggregate [genres")
